@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.functions.parsing import epoch_seconds, exact_amount, hour_of, weekday_of
+from riskframe.session import cut_lineage
 
 DAY = 86_400
 DEFAULT_PERIODS: Mapping[str, int] = {"1d": DAY, "7d": 7 * DAY}
@@ -262,8 +263,11 @@ def event_timeline(
     prefix = (lambda m: f"{m}_") if len(windows) > 1 else (lambda m: "")
     names = [f"{s}_{p}" for p in spec.periods for s in ("cnt", "sum", "mean")]
 
-    rows = _ranked_rows(df, spec)
-    kw = _key_windows(_time_keys(rows, spec), spec, with_windows=bool(windows))
+    rows = cut_lineage(_ranked_rows(df, spec))
+    # The key table feeds the key rows and every probe set, and the key-level
+    # results feed both sides of the previous-key join: store each once.
+    keys = cut_lineage(_time_keys(rows, spec))
+    kw = cut_lineage(_key_windows(keys, spec, with_windows=bool(windows)))
 
     key_cols: list[str] = [e, "_s", "_prev_s"]
     for m in windows:

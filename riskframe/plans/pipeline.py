@@ -20,6 +20,7 @@ executor only recomputes within the current stage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,13 +63,16 @@ class Layout:
 
 def clean_stage(spark: SparkSession, raw_dir: str, layout: Layout, force: bool = False) -> dict[str, DataFrame]:
     """Cleans each split into its own table; finished splits are reused, the rest are written."""
-    out = {}
-    for split in schema.SPLITS:
+
+    def one(split: str) -> DataFrame:
         df, _ = store.materialize(
-            spark, layout.prepared(split), lambda s=split: clean_events(read_events(spark, raw_dir, s)), force
+            spark, layout.prepared(split), lambda: clean_events(read_events(spark, raw_dir, split)), force
         )
-        out[split] = df
-    return out
+        return df
+
+    # The splits are independent: their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(schema.SPLITS)) as pool:
+        return dict(zip(schema.SPLITS, pool.map(one, schema.SPLITS)))
 
 
 def fit_frequency_store(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,3 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materializes ``df`` in the shared checkpoint folder and returns a DataFrame reading it.
+
+    Used where one intermediate result feeds several branches of a plan: it
+    is computed once, later stages start from the stored copy, and a lost
+    executor does not force recomputation from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
