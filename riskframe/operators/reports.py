@@ -28,10 +28,8 @@ def nearest_rank(n: int, q: str | float) -> int:
 
 
 def _disc_fraction(n: int, pos: int) -> float:
-    """Percentage for Spark's discrete percentile, which returns position floor((n - 1) * p)."""
-    if n <= 1:
-        return 0.0
-    return min(1.0, (pos + 0.5) / (n - 1))
+    """Percentage for Spark's discrete percentile, which returns 0-based position ceil(p * n) - 1."""
+    return min(1.0, (pos + 0.5) / n)
 
 
 def _sketch_fraction(n: int, pos: int) -> float:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskframe import schema
 from riskframe.functions.parsing import epoch_seconds, key_text
 from riskframe.operators.timeline import DAY, blocked_running_totals
+from riskframe.session import cut_lineage
 
 PRIOR = "__prior__"
 DEFAULT_ALPHA = 50
@@ -133,8 +134,21 @@ def ordered_target_encoding(
     prior_c = prior if isinstance(prior, Column) else F.lit(prior).cast("double")
     # Null times sort first within a customer, so they form that customer's first block.
     day = F.coalesce(F.floor(epoch_seconds(time) / DAY), F.lit(-1).cast("long"))
-    out = train.withColumn("_one", F.lit(1).cast("long")).withColumn("_tg", F.col(target).cast("long"))
-    order = [F.col(entity).asc_nulls_first(), F.col(time).asc_nulls_first(), F.col(order_id).asc_nulls_first()]
+    # A stored row id orders identical copies the same way for every column.
+    out = cut_lineage(
+        train.select(
+            "*",
+            F.monotonically_increasing_id().alias("_rid"),
+            F.lit(1).cast("long").alias("_one"),
+            F.col(target).cast("long").alias("_tg"),
+        )
+    )
+    order = [
+        F.col(entity).asc_nulls_first(),
+        F.col(time).asc_nulls_first(),
+        F.col(order_id).asc_nulls_first(),
+        F.col("_rid"),
+    ]
     for c in columns:
         scanned = blocked_running_totals(
             out, c, order, ["_one", "_tg"], F.struct(F.col(entity).alias("c"), day.alias("d"))
@@ -142,5 +156,5 @@ def ordered_target_encoding(
         n_before = F.col("cum__one") - F.col("_one")
         s_before = F.col("cum__tg") - F.col("_tg")
         enc = F.when(n_before > 0, (s_before + prior_c * F.lit(float(alpha))) / (n_before + F.lit(float(alpha))))
-        out = scanned.withColumn(f"{c}{suffix}", enc).drop("cum__one", "cum__tg")
-    return out.drop("_one", "_tg")
+        out = cut_lineage(scanned.withColumn(f"{c}{suffix}", enc).drop("cum__one", "cum__tg"))
+    return out.drop("_one", "_tg", "_rid")
