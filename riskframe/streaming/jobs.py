@@ -1 +1,345 @@
-"""Streaming jobs (being built)."""
+"""Structured Streaming jobs over arriving event and label files.
+
+Every job reads its tables with ``readStream`` (one file per micro-batch),
+checkpoints its progress under a fresh folder in the shared checkpoint
+folder, runs with an ``availableNow`` trigger until the input is drained, and
+returns the final stored table. Restarting a job on the same folder resumes
+from the checkpoint: append sinks are exactly-once through the file sink log,
+and upsert sinks through ``VersionedTable``, whose versions are keyed by the
+micro-batch id.
+
+Stateful pieces use Spark's own state store where its operators fit
+(running counts, session aggregates, de-duplication); features that depend on
+a customer's whole ordered history are recomputed per micro-batch for the
+customers it touches, from the stored history, so a late row corrects every
+later row of its customer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from riskframe import schema
+from riskframe.functions.parsing import epoch_seconds, exact_amount, key_text
+from riskframe.operators import profiles
+from riskframe.operators.cleaning import clean_events
+from riskframe.operators.frequency import with_hour
+from riskframe.operators.labels import attach_labels, upsert_labels
+from riskframe.operators.target import TargetEncoder, target_mean_table
+from riskframe.operators.timeline import TimelineSpec, event_timeline
+from riskframe.plans import pipeline
+from riskframe.session import run_dir
+from riskframe.sources import store
+from riskframe.sources.tables import read_events, read_labels, table_path
+from riskframe.streaming.state import VersionedTable, read_batches, upsert, write_batch_once
+
+FILES_PER_TRIGGER = 1
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the file-stream source accepts: a folder as is, a single file through a glob matching only it."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def event_stream(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """A raw event split as a stream, with the declared raw schema checked on the stored table."""
+    raw_schema = read_events(spark, data_dir, split).schema
+    return (
+        spark.readStream.schema(raw_schema)
+        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .parquet(stream_source(spark, table_path(data_dir, split)))
+    )
+
+
+def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_schema = read_labels(spark, data_dir).schema
+    return (
+        spark.readStream.schema(raw_schema)
+        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .parquet(stream_source(spark, table_path(data_dir, schema.LABELS)))
+    )
+
+
+def _drain(queries: Sequence[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def _append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    return (
+        df.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(path)
+    )
+
+
+def _for_each_batch(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> StreamingQuery:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (
+        df.writeStream.foreachBatch(run)
+        .option("checkpointLocation", checkpoint)
+        .outputMode(mode)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def clean_streams(spark: SparkSession, data_dir: str, folder: str, splits: Sequence[str] = schema.SPLITS) -> dict[str, str]:
+    """Cleans each split's stream into an append-only table ``<folder>/<split>``."""
+    queries, paths = [], {}
+    for split in splits:
+        path = f"{folder}/{split}"
+        queries.append(_append(clean_events(event_stream(spark, data_dir, split), split=split), path, f"{folder}/_checkpoints/{split}"))
+        paths[split] = path
+    _drain(queries)
+    return paths
+
+
+def stream_clean_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Cleaned rows of all four splits, appended exactly once per stored row."""
+    folder = folder or run_dir(spark, "stream_clean")
+    paths = clean_streams(spark, data_dir, folder)
+    out = None
+    for split in schema.SPLITS:
+        part = spark.read.parquet(paths[split])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- frequency counts
+
+
+def frequency_keys(df: DataFrame, tables=schema.FREQUENCY_TABLES) -> DataFrame:
+    """One ``(table_name, key1, key2)`` row per event and table, keys as text."""
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("table_name"),
+                    key_text(keys[0]).alias("key1"),
+                    (key_text(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias("key2"),
+                )
+                for name, keys in tables.items()
+            ]
+        )
+    ).alias("_k")
+    return df.select(pairs).select("_k.*")
+
+
+def stream_frequency_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Running counts of the sixteen tables over the fit splits, upserted after each micro-batch."""
+    folder = folder or run_dir(spark, "stream_frequency")
+    arriving = None
+    for split in schema.FIT_SPLITS:
+        s = with_hour(clean_events(event_stream(spark, data_dir, split)))
+        arriving = s if arriving is None else arriving.unionByName(s)
+    counts = frequency_keys(arriving).groupBy("table_name", "key1", "key2").agg(F.count(F.lit(1)).alias("freq"))
+    table = VersionedTable(spark, f"{folder}/counts")
+    keys = ["table_name", "key1", "key2"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_id, lambda old: upsert(old, batch.select(*keys, F.col("freq").cast("long")), keys))
+
+    _drain([_for_each_batch(counts, sink, f"{folder}/_checkpoint", mode="update")])
+    return table.latest()
+
+
+# ---------------------------------------------------------------- session profiles
+
+SESSION_DIMENSIONS = {
+    "n_customers": schema.CUSTOMER,
+    "session_unique_event_types": "event_type_nm",
+    "session_unique_channel_types": "channel_indicator_type",
+    "session_unique_os_types": "operating_system_type",
+}
+
+
+def stream_session_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per-session profiles of the arriving test events.
+
+    Sums, extremes and times are running aggregates in the state store,
+    upserted by session; distinct customers and categories come from a
+    de-duplicated stream of (session, dimension, value) triples, so no
+    session ever collects its values in one place.
+    """
+    folder = folder or run_dir(spark, "stream_session")
+    events = clean_events(event_stream(spark, data_dir, "test_events"))
+    amt = profiles.filled_amount()
+    s = epoch_seconds(schema.TIME)
+    sums = events.groupBy(schema.SESSION).agg(
+        F.count(F.lit(1)).alias("session_num_events"),
+        F.sum(exact_amount(amt)).alias("_sum"),
+        F.max(amt).alias("session_max_amt"),
+        F.min(s).alias("_first"),
+        F.max(s).alias("_last"),
+    )
+    table = VersionedTable(spark, f"{folder}/sessions")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_id, lambda old: upsert(old, batch, [schema.SESSION]))
+
+    triples = events.select(
+        schema.SESSION,
+        F.explode(F.array(*[F.struct(F.lit(n).alias("dim"), key_text(c).alias("value")) for n, c in SESSION_DIMENSIONS.items()])).alias("_d"),
+    ).select(schema.SESSION, "_d.dim", "_d.value").dropDuplicates([schema.SESSION, "dim", "value"])
+    distinct_path = f"{folder}/distinct_values"
+    _drain(
+        [
+            _for_each_batch(sums, sink, f"{folder}/_checkpoint_sums", mode="update"),
+            _append(triples, distinct_path, f"{folder}/_checkpoint_distinct"),
+        ]
+    )
+    distinct = spark.read.parquet(distinct_path).groupBy(schema.SESSION).pivot("dim", list(SESSION_DIMENSIONS)).agg(
+        F.count(F.lit(1))
+    )
+    latest = table.latest()
+    cond = latest[schema.SESSION].eqNullSafe(distinct[schema.SESSION])
+    joined = latest.join(distinct, cond, "left")
+    return joined.select(
+        latest[schema.SESSION],
+        F.col("n_customers").cast("long"),
+        F.col("session_num_events").cast("long"),
+        F.col("_sum").cast("double").alias("session_sum_amt"),
+        (F.col("_sum").cast("double") / F.col("session_num_events")).alias("session_mean_amt"),
+        "session_max_amt",
+        (F.col("_last") - F.col("_first")).cast("long").alias("session_duration"),
+        *[F.col(n).cast("long").alias(n) for n in list(SESSION_DIMENSIONS)[1:]],
+    )
+
+
+# ---------------------------------------------------------------- labels
+
+
+def stream_attach_labels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Arriving train events joined with verdicts that arrive later and may be corrected."""
+    folder = folder or run_dir(spark, "stream_labels")
+    events_path = f"{folder}/events"
+    ev = event_stream(spark, data_dir, "train_events").select(schema.CUSTOMER, schema.EVENT)
+    state = VersionedTable(spark, f"{folder}/verdicts")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        state.commit(batch_id, lambda old: upsert_labels(old, batch))
+
+    _drain(
+        [
+            _append(ev, events_path, f"{folder}/_checkpoint_events"),
+            _for_each_batch(label_stream(spark, data_dir), sink, f"{folder}/_checkpoint_labels"),
+        ]
+    )
+    events = spark.read.parquet(events_path)
+    verdicts = state.latest()
+    if verdicts is None:
+        return events.select("*", F.lit(None).cast("int").alias(schema.TARGET), F.lit(None).cast("timestamp_ntz").alias(schema.LABEL_TIME))
+    return attach_labels(events, verdicts, with_time=True)
+
+
+# ---------------------------------------------------------------- per-customer history
+
+
+def recompute_touched(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    split: str,
+    features: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Feature rows for a streamed split, from each customer's whole stored history.
+
+    Each micro-batch appends its cleaned rows to the history, then recomputes
+    ``features`` for the customers it touched and stores those rows under the
+    batch id. The final table keeps, per customer, the rows of the last batch
+    that touched it, so late rows are placed by their event time.
+    """
+    history_dir, out_dir = f"{folder}/history", f"{folder}/features"
+    arriving = clean_events(event_stream(spark, data_dir, split))
+    row_schema = arriving.schema
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, history_dir, batch_id)
+        history = read_batches(spark, history_dir, row_schema).drop("batch")
+        touched = batch.select(schema.CUSTOMER).distinct()
+        rows = history.join(touched, schema.CUSTOMER, "left_semi")
+        write_batch_once(features(rows), out_dir, batch_id)
+
+    _drain([_for_each_batch(arriving, sink, f"{folder}/_checkpoint")])
+    feats = spark.read.parquet(out_dir)
+    last = feats.groupBy(schema.CUSTOMER).agg(F.max("batch").alias("batch"))
+    return feats.join(last, [schema.CUSTOMER, "batch"]).drop("batch")
+
+
+def velocity_columns(rows: DataFrame) -> DataFrame:
+    tl = event_timeline(rows, TimelineSpec(), windows=("before",))
+    return tl.select(schema.CUSTOMER, schema.EVENT, schema.TIME, "time_diff", "cnt_1d", "sum_1d", "mean_1d", "cnt_7d", "sum_7d", "mean_7d")
+
+
+def stream_velocity_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Gap and strictly-earlier trailing activity for arriving test events."""
+    folder = folder or run_dir(spark, "stream_velocity")
+    return recompute_touched(spark, data_dir, folder, "test_events", velocity_columns)
+
+
+# ---------------------------------------------------------------- encodings and scores
+
+
+def static_target_encoder(spark: SparkSession, data_dir: str, folder: str) -> TargetEncoder:
+    """Target means fitted on labelled train rows, stored, and reloaded as a static table."""
+    from riskframe.plans.jobs import training_rows
+
+    rows = training_rows(spark, data_dir)
+    path = f"{folder}/target_means"
+    store.write_table(target_mean_table(rows), path)
+    return TargetEncoder.from_table(spark, spark.read.parquet(path), rows, schema.TARGET_ENCODED_COLUMNS)
+
+
+def stream_encode_test_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Arriving test events enriched with static frequency counts, rarity flags and target means."""
+    folder = folder or run_dir(spark, "stream_encode")
+    frequency = pipeline.frequency_encoder_for(spark, data_dir, f"{folder}/frequency")
+    target = static_target_encoder(spark, data_dir, folder)
+    arriving = with_hour(clean_events(event_stream(spark, data_dir, "test_events")))
+    coded = target.transform(frequency.transform(arriving), suffix="_te")
+    out = coded.select(
+        schema.CUSTOMER,
+        schema.EVENT,
+        *frequency.count_columns(),
+        *frequency.flag_columns(),
+        *[f"{c}_te" for c in schema.TARGET_ENCODED_COLUMNS],
+    )
+    path = f"{folder}/enriched"
+    _drain([_append(out, path, f"{folder}/_checkpoint")])
+    return spark.read.parquet(path)
+
+
+def stream_score_test_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Scores arriving test events with a classifier on real-time features (strictly earlier activity)."""
+    from riskframe import model
+
+    folder = folder or run_dir(spark, "stream_score")
+    scorer = model.train_realtime(spark, data_dir, f"{folder}/model")
+
+    def score(rows: DataFrame) -> DataFrame:
+        return scorer.score(scorer.features(rows)).select(schema.CUSTOMER, schema.EVENT, schema.TIME, "score")
+
+    return recompute_touched(spark, data_dir, folder, "test_events", score)
