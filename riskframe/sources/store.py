@@ -7,6 +7,7 @@ a stage that stopped half way is recomputed rather than reused.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +47,11 @@ def materialize(
     return spark.read.parquet(path), True
 
 
-def save_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each table under its own name inside ``folder``."""
-    for name, df in tables.items():
-        write_table(df, f"{folder.rstrip('/')}/{name}")
+def save_tables(tables: Mapping[str, DataFrame], folder: str, parallel: int = 8) -> None:
+    """Write each table under its own name inside ``folder``; the independent writes run side by side."""
+    items = list(tables.items())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+        list(pool.map(lambda kv: write_table(kv[1], f"{folder.rstrip('/')}/{kv[0]}"), items))
 
 
 def tables_complete(spark: SparkSession, folder: str, names: Iterable[str]) -> bool:
