@@ -228,9 +228,9 @@ def device_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(schema.CUSTOMER, schema.EVENT, *profiles.device_flag_columns(raw_compromised=True))
 
 
-def session_profile(spark: SparkSession, data_dir: str, median: str = "exact") -> DataFrame:
+def session_profile(spark: SparkSession, data_dir: str, median: str = "exact", split: str = "train_events") -> DataFrame:
     """One row per session id (null ids pooled): counts, amounts, duration, mean gap, diversity."""
-    tl = _timeline(spark, data_dir)
+    tl = _timeline(spark, data_dir, split=split)
     return profiles.session_stats(tl, median=median, with_customers=True).select(
         schema.SESSION,
         F.col("n_customers").cast("long"),
