@@ -57,11 +57,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` in the shared checkpoint folder and returns a DataFrame reading it.
+    """Writes ``df`` as Parquet under the shared checkpoint folder and returns a DataFrame reading it.
 
     Used where one intermediate result feeds several branches of a plan: it
-    is computed once, later stages start from the stored copy, and a lost
-    executor does not force recomputation from the source.
+    is computed once, later stages start from the stored copy (with real file
+    sizes for the planner's join choices), and a lost executor does not force
+    recomputation from the source.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
