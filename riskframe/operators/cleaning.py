@@ -88,3 +88,11 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def order_events(df: DataFrame, keys: Sequence[str] = (schema.CUSTOMER, schema.TIME, schema.EVENT)) -> DataFrame:
+    """Total order for output: ascending keys, nulls first (a range-partitioned sort).
+
+    The operators never need it; it only makes written tables easy to read.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -48,25 +48,27 @@ def customer_amount_profile(df: DataFrame, entity: str = schema.CUSTOMER, amount
     return df.groupBy(entity).agg(*amount_profile_aggs(amount))
 
 
-def attach_by_key(df: DataFrame, stats: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Left-joins per-key statistics; a null key matches the statistics row of the null key.
+def attach_by_key(df: DataFrame, stats: DataFrame, key: str | Sequence[str], pool_nulls: bool = True) -> DataFrame:
+    """Left-joins per-key statistics; a row with a null key part gets the pooled null group's row.
 
     Non-null keys use an ordinary equi-join (adaptive execution splits a hot
-    key). Rows with a null key form one pooled group whose statistics are a
-    single row, broadcast to them, so that group is never gathered in one task.
+    key). Rows with a null key part form one pooled group whose statistics are
+    a single row, broadcast to them, so that group is never gathered in one
+    task. With ``pool_nulls=False`` those rows get null statistics instead.
     """
     keys = [key] if isinstance(key, str) else list(key)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     value_cols = [c for c in stats.columns if c not in keys]
-    if len(keys) == 1:
-        k = keys[0]
-        known = df.where(F.col(k).isNotNull()).join(stats.where(F.col(k).isNotNull()), keys, "left")
-        pooled_stats = F.broadcast(stats.where(F.col(k).isNull()).select(*value_cols))
-        pooled = df.where(F.col(k).isNull()).join(pooled_stats, F.lit(True), "left")
-        return known.select(*df.columns, *value_cols).unionByName(pooled.select(*df.columns, *value_cols))
-    return df.join(stats, keys, "left").select(*df.columns, *value_cols)
+    known = df.where(~any_null).join(stats.where(~any_null), keys, "left").select(*df.columns, *value_cols)
+    null_rows = df.where(any_null)
+    if pool_nulls:
+        pooled_stats = F.broadcast(stats.where(any_null).select(*value_cols))
+        pooled = null_rows.join(pooled_stats, F.lit(True), "left")
+    else:
+        pooled = null_rows.select("*", *[F.lit(None).cast(stats.schema[c].dataType).alias(c) for c in value_cols])
+    return known.unionByName(pooled.select(*df.columns, *value_cols))
 
 
 def amount_scores(

@@ -82,7 +82,7 @@ def attach_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_labels(events, resolved_labels(spark, data_dir), with_time=True)
 
 
-def merge_late_labels(spark: SparkSession, data_dir: str, batch_days: int = 7) -> DataFrame:
+def merge_late_labels(spark: SparkSession, data_dir: str, batch_days: int = 7, repeat_each: int = 1) -> DataFrame:
     """Applies the verdicts in ``label_dttm`` batches to a stored state table, then attaches it.
 
     Each batch is upserted into a new version of the state table, read back
@@ -99,10 +99,12 @@ def merge_late_labels(spark: SparkSession, data_dir: str, batch_days: int = 7) -
         while start <= bounds["hi"]:
             end = start + step
             batch = labels.where((F.col(schema.LABEL_TIME) >= F.lit(start)) & (F.col(schema.LABEL_TIME) < F.lit(end)))
-            path = f"{folder}/v{i:04d}"
-            store.write_table(upsert_labels(state, batch), path)
-            state = spark.read.parquet(path)
-            start, i = end, i + 1
+            for _ in range(repeat_each):
+                path = f"{folder}/v{i:04d}"
+                store.write_table(upsert_labels(state, batch), path)
+                state = spark.read.parquet(path)
+                i += 1
+            start = end
     events = read_events(spark, data_dir, "train_events").select(schema.CUSTOMER, schema.EVENT)
     if state is None:
         return events.select("*", F.lit(None).cast("int").alias(schema.TARGET), F.lit(None).cast("timestamp_ntz").alias(schema.LABEL_TIME))

@@ -72,3 +72,14 @@ def test_ordered_encoding_never_sees_its_own_label(spark):
     flipped = df.withColumn("target", F.when(F.col("event_id") == 2, 0).otherwise(F.col("target")))
     again = {r["event_id"]: r["mcc_code_ote"] for r in ordered_target_encoding(flipped, ["mcc_code"], alpha=2, prior=0.5).collect()}
     assert again[2] == out[2]
+
+
+def test_null_sessions_pool_or_stay_apart(spark):
+    from riskframe.operators.profiles import attach_by_key
+
+    ev = spark.createDataFrame([(1, 10), (2, None), (3, None)], "event_id long, session_id long")
+    stats = ev.groupBy("session_id").count()
+    pooled = {r["event_id"]: r["count"] for r in attach_by_key(ev, stats, "session_id").collect()}
+    apart = {r["event_id"]: r["count"] for r in attach_by_key(ev, stats, "session_id", pool_nulls=False).collect()}
+    assert pooled == {1: 1, 2: 2, 3: 2}
+    assert apart == {1: 1, 2: None, 3: None}
