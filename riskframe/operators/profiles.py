@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.functions.parsing import epoch_seconds, exact_amount, lenient_tinyint
+from riskframe.operators.quantiles import exact_median
 
 EPS = 1e-6
 
@@ -137,7 +138,14 @@ def session_stats(
     counted as a value. ``median="approx"`` uses a bounded-memory sketch.
     """
     amt = filled_amount(amount)
-    med = F.median(amt) if median == "exact" else F.percentile_approx(amt, 0.5, 10_000).cast("double")
+    if median == "exact":
+        # Sessions are small, except the pooled null session: its median comes
+        # from a distributed selection instead of one task's value histogram.
+        med = F.median(F.when(F.col(session).isNotNull(), amt))
+        _, pooled_median = exact_median(df.where(F.col(session).isNull()).select(amt.alias("_amt")), "_amt")
+        med = F.when(F.col(session).isNull(), F.lit(pooled_median).cast("double")).otherwise(med)
+    else:
+        med = F.percentile_approx(amt, 0.5, 10_000).cast("double")
     aggs: list[Column] = []
     if with_customers:
         aggs.append(F.countDistinct(entity).alias("n_customers"))
@@ -187,7 +195,13 @@ def customer_session_aggs() -> list[Column]:
 def gap_statistics(df: DataFrame, by: Sequence[str] = (), gap: str = "time_diff", median: str = "exact") -> DataFrame:
     """Count, mean, median and maximum of a gap column, over the table or per group."""
     g = F.col(gap)
-    med = F.median(g) if median == "exact" else F.percentile_approx(g, 0.5, 10_000).cast("double")
+    if median != "exact":
+        med = F.percentile_approx(g, 0.5, 10_000).cast("double")
+    elif by:
+        med = F.median(g)
+    else:
+        # One group holding the whole table: distributed selection.
+        med = F.lit(exact_median(df, gap)[1]).cast("double")
     aggs = [
         F.count(g).alias("n_gaps"),
         F.avg(g).alias("mean_time_diff"),

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from riskframe import schema
 from riskframe.functions.parsing import key_text, lenient_tinyint
+from riskframe.operators.quantiles import nth_values
 
 QUARTILES = (("25%", "0.25"), ("50%", "0.5"), ("75%", "0.75"))
 
@@ -27,11 +28,6 @@ def nearest_rank(n: int, q: str | float) -> int:
     return math.floor((n - 1) * Fraction(str(q)) + Fraction(1, 2))
 
 
-def _disc_fraction(n: int, pos: int) -> float:
-    """Percentage for Spark's discrete percentile, which returns 0-based position ceil(p * n) - 1."""
-    return min(1.0, (pos + 0.5) / n)
-
-
 def _sketch_fraction(n: int, pos: int) -> float:
     """Percentage for the approximate percentile sketch, which returns rank ceil(p * n) - 1."""
     return min(1.0, (pos + 0.5) / n)
@@ -72,9 +68,9 @@ def class_balance(df: DataFrame, target: str = schema.TARGET) -> DataFrame:
 def describe(df: DataFrame, column: str, approx: bool = False) -> DataFrame:
     """count, null_count, mean, std, min, nearest-rank quartiles and max of one numeric column.
 
-    The quartiles take two passes: the count first, then Spark's exact
-    discrete percentile (or, with ``approx``, a bounded-memory sketch) set to
-    the nearest-rank position.
+    The quartiles are exact order statistics found by distributed selection
+    (or, with ``approx``, a bounded-memory sketch set to the nearest-rank
+    position), so no task ever holds all values of the column.
     """
     c = F.col(column)
     n = df.agg(F.count(c)).first()[0]
@@ -85,6 +81,7 @@ def describe(df: DataFrame, column: str, approx: bool = False) -> DataFrame:
         F.stddev_samp(c).cast("double").alias("std"),
         F.min(c).cast("double").alias("min"),
     ]
+    exact = {} if (approx or n == 0) else nth_values(df, column, [nearest_rank(n, q) for _, q in QUARTILES])
     for label, q in QUARTILES:
         if n == 0:
             aggs.append(F.lit(None).cast("double").alias(label))
@@ -93,7 +90,7 @@ def describe(df: DataFrame, column: str, approx: bool = False) -> DataFrame:
         if approx:
             aggs.append(F.percentile_approx(c, _sketch_fraction(n, pos), 10_000).cast("double").alias(label))
         else:
-            aggs.append(F.expr(f"percentile_disc({_disc_fraction(n, pos)!r}) WITHIN GROUP (ORDER BY `{column}`)").cast("double").alias(label))
+            aggs.append(F.lit(exact[pos]).cast("double").alias(label))
     aggs.append(F.max(c).cast("double").alias("max"))
     row = df.agg(*aggs)
     names = ["count", "null_count", "mean", "std", "min", *[q[0] for q in QUARTILES], "max"]

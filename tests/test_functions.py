@@ -70,3 +70,24 @@ def test_weekday_starts_on_monday(spark):
 @pytest.mark.parametrize("n, q, pos", [(10, "0.05", 0), (11, "0.05", 1), (31, "0.05", 2), (4, "0.5", 2), (5, "0.25", 1), (1, "0.75", 0)])
 def test_nearest_rank_position(n, q, pos):
     assert nearest_rank(n, q) == pos
+
+
+def test_distributed_selection_matches_sorting(spark):
+    import random
+
+    from riskframe.operators import quantiles
+
+    rng = random.Random(3)
+    values = [round(rng.choice([rng.uniform(0, 10), rng.uniform(1e6, 1e9), 5.0]), 2) for _ in range(3000)] + [None] * 7
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    clean = sorted(v for v in values if v is not None)
+    ranks = [0, 1, 749, 1500, 2998, 2999]
+    old = quantiles.FINISH_ROWS
+    quantiles.FINISH_ROWS = 10
+    try:
+        got = quantiles.nth_values(df, "x", ranks, buckets=16)
+    finally:
+        quantiles.FINISH_ROWS = old
+    assert got == {r: clean[r] for r in ranks}
+    n, med = quantiles.exact_median(df, "x")
+    assert n == 3000 and med == (clean[1499] + clean[1500]) / 2
