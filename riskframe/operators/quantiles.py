@@ -24,44 +24,49 @@ def nth_values(df: DataFrame, column: str, ranks: Sequence[int], buckets: int =
     """Values at the 0-based ``ranks`` of the non-null values of ``column`` in ascending order."""
     values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
-    n = stats["n"]
-    out: dict[int, float | None] = {}
-    for r in ranks:
-        if r < 0 or r >= n:
-            out[r] = None
-            continue
-        lo, hi, below, rows = stats["lo"], stats["hi"], 0, n
-        while True:
-            if lo == hi:
-                out[r] = lo
-                break
-            in_range = values.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
-            if rows <= FINISH_ROWS:
-                ordered = [x["_v"] for x in in_range.orderBy("_v").collect()]
-                out[r] = ordered[r - below]
-                break
-            width = (hi - lo) / buckets
-            bucket = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-            hist = sorted(
-                in_range.groupBy(bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-                .collect(),
-                key=lambda x: x["b"],
-            )
-            for h in hist:
-                if below + h["c"] > r:
-                    lo, hi, rows = h["lo"], h["hi"], h["c"]
-                    break
-                below += h["c"]
+    out: dict[int, float | None] = {r: None for r in ranks if r < 0 or r >= stats["n"]}
+    wanted = sorted({r for r in ranks if 0 <= r < stats["n"]})
+    if wanted:
+        _select(values, stats["lo"], stats["hi"], 0, stats["n"], wanted, buckets, out)
     return out
 
 
+def _select(values: DataFrame, lo: float, hi: float, below: int, rows: int, ranks: list[int], buckets: int, out: dict) -> None:
+    """Resolves ``ranks`` (global positions) among the ``rows`` values in [lo, hi], ``below`` values lying under lo."""
+    if lo == hi:
+        out.update({r: lo for r in ranks})
+        return
+    in_range = values.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
+    if rows <= FINISH_ROWS:
+        ordered = [x["_v"] for x in in_range.orderBy("_v").collect()]
+        out.update({r: ordered[r - below] for r in ranks})
+        return
+    width = (hi - lo) / buckets
+    bucket = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
+    hist = sorted(
+        in_range.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect(),
+        key=lambda x: x["b"],
+    )
+    pending = list(ranks)
+    for h in hist:
+        inside = [r for r in pending if r < below + h["c"]]
+        if inside:
+            _select(values, h["lo"], h["hi"], below, h["c"], inside, buckets, out)
+            pending = [r for r in pending if r >= below + h["c"]]
+        if not pending:
+            return
+        below += h["c"]
+
+
 def exact_median(df: DataFrame, column: str) -> tuple[int, float | None]:
     """Count of non-null values and their median (mean of the two middle values when even)."""
-    n = df.where(F.col(column).isNotNull()).count()
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
+    n = stats["n"]
     if n == 0:
         return 0, None
     lo_rank, hi_rank = (n - 1) // 2, n // 2
-    vals = nth_values(df, column, sorted({lo_rank, hi_rank}))
-    a, b = vals[lo_rank], vals[hi_rank]
+    out: dict = {}
+    _select(values, stats["lo"], stats["hi"], 0, n, sorted({lo_rank, hi_rank}), BUCKETS, out)
+    a, b = out[lo_rank], out[hi_rank]
     return n, a + (b - a) * 0.5

@@ -9,10 +9,10 @@ and upsert sinks through ``VersionedTable``, whose versions are keyed by the
 micro-batch id.
 
 Stateful pieces use Spark's own state store where its operators fit
-(running counts, session aggregates, de-duplication); features that depend on
-a customer's whole ordered history are recomputed per micro-batch for the
-customers it touches, from the stored history, so a late row corrects every
-later row of its customer.
+(running counts, session aggregates, de-duplication). Features that depend on
+a customer's ordered history are recomputed per micro-batch for the customers
+it touches, from the stored history but only from the earliest arriving time
+onward, so a late row corrects exactly the later rows it affects.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -264,29 +265,49 @@ def recompute_touched(
     folder: str,
     split: str,
     features: Callable[[DataFrame], DataFrame],
+    context_seconds: int = 7 * 86_400,
 ) -> DataFrame:
-    """Feature rows for a streamed split, from each customer's whole stored history.
-
-    Each micro-batch appends its cleaned rows to the history, then recomputes
-    ``features`` for the customers it touched and stores those rows under the
-    batch id. The final table keeps, per customer, the rows of the last batch
-    that touched it, so late rows are placed by their event time.
+    """Feature rows for a streamed split, kept correct when rows arrive late.
+
+    ``features`` maps a customer's rows to one output row each, looking back
+    at most ``context_seconds`` plus one earlier row. Each micro-batch appends
+    its cleaned rows to the stored history, and for every customer it touched
+    recomputes only the rows from that customer's earliest arriving time
+    ``m`` onward, with the rows of the preceding ``context_seconds`` and the
+    last row before them as context. A later batch that reaches further back
+    takes over from its own ``m``: the final table keeps a batch's rows only up
+    to the next start of a later batch for that customer. In-order streams so
+    recompute only their new rows; a late row recomputes what it affects.
     """
-    history_dir, out_dir = f"{folder}/history", f"{folder}/features"
+    history_dir, out_dir, starts_dir = f"{folder}/history", f"{folder}/features", f"{folder}/starts"
     arriving = clean_events(event_stream(spark, data_dir, split))
     row_schema = arriving.schema
+    c, t = schema.CUSTOMER, schema.TIME
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, history_dir, batch_id)
-        history = read_batches(spark, history_dir, row_schema).drop("batch")
-        touched = batch.select(schema.CUSTOMER).distinct()
-        rows = history.join(touched, schema.CUSTOMER, "left_semi")
-        write_batch_once(features(rows), out_dir, batch_id)
+        starts = batch.where(F.col(t).isNotNull()).groupBy(c).agg(F.min(t).alias("_m"))
+        write_batch_once(starts, starts_dir, batch_id)
+        starts = spark.read.parquet(f"{starts_dir}/batch={batch_id}")
+        history = read_batches(spark, history_dir, row_schema).drop("batch").join(starts, c)
+        horizon = F.col("_m") - F.expr(f"INTERVAL {context_seconds} SECONDS")
+        recent = history.where(F.col(t) >= horizon)
+        last_before = history.where(F.col(t) < horizon).groupBy(c).agg(F.max(t).alias("_lb"))
+        earlier = history.join(last_before, [c]).where(F.col(t) == F.col("_lb")).drop("_lb")
+        context = recent.unionByName(earlier)
+        fresh = features(context.drop("_m")).join(starts, c).where(F.col(t) >= F.col("_m")).drop("_m")
+        untimed = features(batch.where(F.col(t).isNull()))
+        write_batch_once(fresh.unionByName(untimed), out_dir, batch_id)
 
     _drain([_for_each_batch(arriving, sink, f"{folder}/_checkpoint")])
     feats = spark.read.parquet(out_dir)
-    last = feats.groupBy(schema.CUSTOMER).agg(F.max("batch").alias("batch"))
-    return feats.join(last, [schema.CUSTOMER, "batch"]).drop("batch")
+    segments = spark.read.parquet(starts_dir)
+    later = W.partitionBy(c).orderBy("batch").rowsBetween(1, W.unboundedFollowing)
+    segments = segments.select(c, F.col("batch").cast("long"), "_m", F.min("_m").over(later).alias("_next"))
+    timed = feats.where(F.col(t).isNotNull()).join(segments, [c, "batch"]).where(
+        (F.col(t) >= F.col("_m")) & (F.col("_next").isNull() | (F.col(t) < F.col("_next")))
+    )
+    return timed.drop("_m", "_next", "batch").unionByName(feats.where(F.col(t).isNull()).drop("batch"))
 
 
 def velocity_columns(rows: DataFrame) -> DataFrame:
