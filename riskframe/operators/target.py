@@ -125,36 +125,42 @@ def ordered_target_encoding(
     event id; ``(sum of earlier targets + prior*alpha) / (earlier rows + alpha)``,
     null on the value's first row, so a row's own label never leaks into it.
 
-    A category can hold a large share of all rows, so the running sums are
-    computed per (value, customer, day) block and stitched with the block
-    offsets (a two-level prefix sum), never as one window per value.
+    The columns are stacked into (column, value) pairs so one ordered scan
+    serves all of them. A value can hold a large share of all rows, so the
+    running sums are computed per (column, value, customer, day) block and
+    stitched with the block offsets (a two-level prefix sum), never as one
+    window per value.
     """
     if prior is None:
         prior = train.agg(F.avg(target)).first()[0]
     prior_c = prior if isinstance(prior, Column) else F.lit(prior).cast("double")
+    # A stored row id orders identical copies the same way for every column.
+    base = cut_lineage(train.select("*", F.monotonically_increasing_id().alias("_rid")))
     # Null times sort first within a customer, so they form that customer's first block.
     day = F.coalesce(F.floor(epoch_seconds(time) / DAY), F.lit(-1).cast("long"))
-    # A stored row id orders identical copies the same way for every column.
-    out = cut_lineage(
-        train.select(
-            "*",
-            F.monotonically_increasing_id().alias("_rid"),
-            F.lit(1).cast("long").alias("_one"),
-            F.col(target).cast("long").alias("_tg"),
-        )
-    )
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), key_text(c).alias("_val")) for c in columns])).alias("_p")
+    stacked = base.select(
+        "_rid",
+        entity,
+        time,
+        order_id,
+        F.lit(1).cast("long").alias("_one"),
+        F.col(target).cast("long").alias("_tg"),
+        pairs,
+    ).select("*", "_p._col", "_p._val").drop("_p")
     order = [
         F.col(entity).asc_nulls_first(),
         F.col(time).asc_nulls_first(),
         F.col(order_id).asc_nulls_first(),
         F.col("_rid"),
     ]
-    for c in columns:
-        scanned = blocked_running_totals(
-            out, c, order, ["_one", "_tg"], F.struct(F.col(entity).alias("c"), day.alias("d"))
-        )
-        n_before = F.col("cum__one") - F.col("_one")
-        s_before = F.col("cum__tg") - F.col("_tg")
-        enc = F.when(n_before > 0, (s_before + prior_c * F.lit(float(alpha))) / (n_before + F.lit(float(alpha))))
-        out = cut_lineage(scanned.withColumn(f"{c}{suffix}", enc).drop("cum__one", "cum__tg"))
-    return out.drop("_one", "_tg", "_rid")
+    scanned = blocked_running_totals(
+        stacked, ["_col", "_val"], order, ["_one", "_tg"], F.struct(F.col(entity).alias("c"), day.alias("d"))
+    )
+    n_before = F.col("cum__one") - F.col("_one")
+    s_before = F.col("cum__tg") - F.col("_tg")
+    enc = F.when(n_before > 0, (s_before + prior_c * F.lit(float(alpha))) / (n_before + F.lit(float(alpha))))
+    per_row = scanned.select("_rid", "_col", enc.alias("_enc")).groupBy("_rid").agg(
+        *[F.max(F.when(F.col("_col") == c, F.col("_enc"))).alias(f"{c}{suffix}") for c in columns]
+    )
+    return base.join(per_row, "_rid").drop("_rid")

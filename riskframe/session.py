@@ -18,12 +18,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "riskframe") -> SparkSession:
-    """A session for local runs and tests: UI off, adaptive execution on."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "riskframe", driver_memory: str = "16g"
+) -> SparkSession:
+    """A session for local runs and tests: UI off, adaptive execution on.
+
+    In local mode the driver JVM runs every task, so its memory is the one
+    that matters; it only applies when this call starts the JVM.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for k, v in RECOMMENDED_CONF.items():
