@@ -512,3 +512,21 @@ def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+
+
+def realtime_features(spark: SparkSession, data_dir: str, split: str = "test_events") -> DataFrame:
+    """Per-event features from strictly earlier activity and train-fitted tables only.
+
+    The inputs of the real-time scorer: calendar parts, gap and gap flags,
+    trailing one-day and seven-day activity before the event, log amount,
+    device flags, the sixteen frequency counts and rarity flags, and the four
+    target means fitted on labelled train rows. No value depends on a later
+    event, so the same rows can be computed as events arrive.
+    """
+    from riskframe.model import realtime_features as features
+    from riskframe.streaming.jobs import static_target_encoder
+
+    folder = run_dir(spark, "realtime_features")
+    encoder = pipeline.frequency_encoder_for(spark, data_dir, f"{folder}/frequency")
+    target = static_target_encoder(spark, data_dir, folder)
+    return target.transform(features(cleaned(spark, data_dir, split), encoder), suffix="_te")

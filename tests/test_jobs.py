@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import compare, rows_of_spark
 from riskframe import schema
+from riskframe.functions.parsing import parse_event_time
 from riskframe.plans import jobs
 from riskframe.sources.tables import SchemaMismatch, read_events
 
@@ -56,3 +57,19 @@ def test_quarantine_holds_each_failure(spark, data_root):
     reasons = {r["reason"] for r in out.select("reason").distinct().collect()}
     assert reasons <= {"bad_time", "bad_compromised", "repeated_row"}
     assert out.where("reason = 'bad_time' and raw_value is null").count() == 0
+
+
+def test_realtime_features_never_look_ahead(spark, data_root, scratch):
+    """Dropping every event after a cutoff leaves the features of earlier events unchanged."""
+    raw = f"{data_root}/odd"
+    cut = f"{scratch}/cut"
+    for name in (*schema.SPLITS, schema.LABELS):
+        spark.read.parquet(f"{raw}/{name}.parquet").write.parquet(f"{cut}/{name}.parquet")
+    cutoff = F.lit("2025-04-15 00:00:00").cast("timestamp_ntz")
+    test = spark.read.parquet(f"{raw}/test_events.parquet")
+    parsed = parse_event_time("event_dttm")
+    test.where(parsed.isNull() | (parsed < cutoff)).write.mode("overwrite").parquet(f"{cut}/test_events.parquet")
+    full = jobs.realtime_features(spark, raw).where(F.col("event_dttm") < cutoff)
+    truncated = jobs.realtime_features(spark, cut).where(F.col("event_dttm") < cutoff)
+    assert truncated.count() > 0
+    assert compare(rows_of_spark(full), rows_of_spark(truncated)) == []
