@@ -70,3 +70,27 @@ def exact_median(df: DataFrame, column: str) -> tuple[int, float | None]:
     _select(values, stats["lo"], stats["hi"], 0, n, sorted({lo_rank, hi_rank}), BUCKETS, out)
     a, b = out[lo_rank], out[hi_rank]
     return n, a + (b - a) * 0.5
+
+
+MAX_GROUPS = 64
+
+
+def medians_by(df: DataFrame, by: str, column: str) -> DataFrame:
+    """Exact median of ``column`` per value of a low-cardinality ``by`` (null a group of its own).
+
+    Each group is resolved by distributed selection, so a group holding most
+    of the rows is never gathered in one task. The number of groups is
+    checked; more than ``MAX_GROUPS`` is refused.
+    """
+    keys = [r[by] for r in df.select(by).distinct().limit(MAX_GROUPS + 1).collect()]
+    if len(keys) > MAX_GROUPS:
+        raise ValueError(f"{by} has more than {MAX_GROUPS} values")
+    key_type = df.schema[by].dataType
+    rows = []
+    for k in keys:
+        group = df.where(F.col(by).isNull() if k is None else F.col(by) == F.lit(k))
+        rows.append((k, exact_median(group, column)[1]))
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(by, key_type), T.StructField(f"{column}_median", T.DoubleType())])
+    return df.sparkSession.createDataFrame(rows, schema)

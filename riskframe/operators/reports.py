@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from riskframe import schema
 from riskframe.functions.parsing import key_text, lenient_tinyint
-from riskframe.operators.quantiles import nth_values
+from riskframe.operators.quantiles import medians_by, nth_values
+from riskframe.session import cut_lineage
 
 QUARTILES = (("25%", "0.25"), ("50%", "0.5"), ("75%", "0.75"))
 
@@ -100,10 +101,16 @@ def describe(df: DataFrame, column: str, approx: bool = False) -> DataFrame:
 
 
 def stats_by_class(df: DataFrame, value: str = schema.AMOUNT, target: str = schema.TARGET) -> DataFrame:
-    """Rows, mean and median of non-null values per target value (null target included)."""
+    """Rows, mean and median of non-null values per target value (null target included).
+
+    One class can hold most rows, so medians come from distributed selection.
+    """
     v = F.col(value)
-    return df.groupBy(target).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg(v).alias("mean_amt"), F.median(v).alias("median_amt")
+    narrow = cut_lineage(df.select(target, value))
+    agg = narrow.groupBy(target).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(v).alias("mean_amt"))
+    med = medians_by(narrow, target, value)
+    return agg.join(med, agg[target].eqNullSafe(med[target]), "left").select(
+        agg[target], "n_rows", "mean_amt", F.col(f"{value}_median").alias("median_amt")
     )
 
 

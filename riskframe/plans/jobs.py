@@ -23,7 +23,8 @@ from riskframe.operators.labels import attach_labels, flag_known_events, labelle
 from riskframe.operators.target import TargetEncoder, ordered_target_encoding, target_mean_table
 from riskframe.operators.timeline import GAP_FLAGS, TimelineSpec, event_timeline
 from riskframe.plans import pipeline
-from riskframe.session import run_dir
+from riskframe.operators.quantiles import medians_by
+from riskframe.session import cut_lineage, run_dir
 from riskframe.sources import store
 from riskframe.sources.tables import read_events, read_labels, table_path
 
@@ -196,9 +197,11 @@ def customer_gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median gap per target value; a customer's first event has no gap."""
-    tl = event_timeline(train_with_labels(spark, data_dir, clean=True), TimelineSpec())
-    return tl.groupBy(schema.TARGET).agg(
-        F.count("gap").alias("n_gaps"), F.avg("gap").alias("mean_time_diff"), F.median("gap").alias("median_time_diff")
+    tl = cut_lineage(event_timeline(train_with_labels(spark, data_dir, clean=True), TimelineSpec()).select(schema.TARGET, "gap"))
+    agg = tl.groupBy(schema.TARGET).agg(F.count("gap").alias("n_gaps"), F.avg("gap").alias("mean_time_diff"))
+    med = medians_by(tl, schema.TARGET, "gap")
+    return agg.join(med, agg[schema.TARGET].eqNullSafe(med[schema.TARGET]), "left").select(
+        agg[schema.TARGET], "n_gaps", "mean_time_diff", F.col("gap_median").alias("median_time_diff")
     )
 
 
