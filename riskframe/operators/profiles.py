@@ -77,8 +77,8 @@ def amount_scores(
 ) -> DataFrame:
     """Adds the customer profile and the amount scores.
 
-    ``amt_zscore`` is ``amt - mean_amt / (std_amt + eps)`` exactly as the
-    original feature set brackets it; ``amt_zscore_standard`` is the usual
+    ``amt_zscore`` is ``amt - mean_amt / (std_amt + eps)``, the feature
+    table's long-standing bracketing (only the mean is divided); ``amt_zscore_standard`` is the usual
     ``(amt - mean_amt) / (std_amt + eps)``. ``log_amt`` is ln(1 + amount) of the
     unfilled amount, null when it is null or not above -1.
     """

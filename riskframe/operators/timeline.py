@@ -245,7 +245,7 @@ def event_timeline(
     - ``inclusive``: frame (t - p, t], same-time events included;
     - ``before``: frame (t - p, t), only strictly earlier events;
     - ``previous_event``: the inclusive values of the customer's previous event,
-      null for the first event (the trailing features of the original feature set).
+      null for the first event (the trailing features of the feature table).
 
     With several modes the names get a ``<mode>_`` prefix. ``fast_flag``
     ``(name, limit)`` adds ``prior_<name>``: how many of the customer's strictly

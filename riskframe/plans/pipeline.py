@@ -110,7 +110,8 @@ def train_part_stage(
 def encode_train_stage(spark: SparkSession, train_part: DataFrame, layout: Layout, force: bool = False) -> DataFrame:
     """Labelled train rows with plain target means fitted on those same rows.
 
-    The means include each row's own label, as in the original pipeline; use
+    The means include each row's own label, which suits a table that is
+    only described, not trained on; use
     ``ordered_target_encoding`` for a leakage-free training encoding.
     """
 
