@@ -32,7 +32,8 @@ from riskframe.operators.labels import attach_labels, labelled, resolve_labels
 from riskframe.operators.target import TargetEncoder
 from riskframe.plans.features import add_target_encodings, build_features
 from riskframe.sources import store
-from riskframe.sources.tables import read_events, read_labels
+from riskframe.session import input_bytes, size_for_input
+from riskframe.sources.tables import read_events, read_labels, table_path
 
 
 @dataclass(frozen=True)
@@ -149,8 +150,17 @@ def run_pipeline(spark: SparkSession, raw_dir: str, out_dir: str, force: bool =
     return tables
 
 
-def prepare_feature_tables(spark: SparkSession, raw_dir: str, out_dir: str, force: bool = False) -> DataFrame:
-    """Entry point: runs (or resumes) the pipeline and returns ``table_name, rows`` per table written."""
+def prepare_feature_tables(
+    spark: SparkSession, raw_dir: str, out_dir: str, force: bool = False, size_shuffles: bool = False
+) -> DataFrame:
+    """Entry point: runs (or resumes) the pipeline and returns ``table_name, rows`` per table written.
+
+    With ``size_shuffles`` the session's shuffle and scan settings are sized
+    from the stored size of the raw tables first (see ``session.size_for_input``).
+    """
+    if size_shuffles:
+        names = [*schema.SPLITS, schema.LABELS]
+        size_for_input(spark, input_bytes(spark, [table_path(raw_dir, n) for n in names]))
     tables = run_pipeline(spark, raw_dir, out_dir, force)
     counts = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")

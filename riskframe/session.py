@@ -75,3 +75,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark)}/cuts/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total stored size of the given files or folders, from file-system metadata only."""
+    total = 0
+    for path in paths:
+        jvm = spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total
+
+
+def size_for_input(spark: SparkSession, total_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``total_bytes``.
+
+    Starts with one shuffle partition per ``partition_bytes`` of input (at
+    least 200) and lets adaptive execution coalesce small ones and split
+    skewed ones, so partitions stay near the advisory size and fit executor
+    memory whatever the scale. Returns the settings it applied.
+    """
+    partitions = max(200, -(-total_bytes // partition_bytes))
+    conf = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    return conf

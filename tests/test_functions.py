@@ -91,3 +91,16 @@ def test_distributed_selection_matches_sorting(spark):
     assert got == {r: clean[r] for r in ranks}
     n, med = quantiles.exact_median(df, "x")
     assert n == 3000 and med == (clean[1499] + clean[1500]) / 2
+
+
+def test_shuffle_sizing_grows_with_input(spark):
+    from riskframe.session import size_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_for_input(spark, 10 << 20)
+        big = size_for_input(spark, 100 << 40)
+        assert small["spark.sql.shuffle.partitions"] == "200"
+        assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
