@@ -96,11 +96,24 @@ def test_distributed_selection_matches_sorting(spark):
 def test_shuffle_sizing_grows_with_input(spark):
     from riskframe.session import size_for_input
 
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = [
+        "spark.sql.shuffle.partitions",
+        "spark.sql.adaptive.enabled",
+        "spark.sql.adaptive.coalescePartitions.enabled",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.skewJoin.enabled",
+        "spark.sql.files.maxPartitionBytes",
+    ]
+    before = {k: spark.conf.get(k, None) for k in keys}
     try:
         small = size_for_input(spark, 10 << 20)
+        assert set(small) == set(keys)
         big = size_for_input(spark, 100 << 40)
         assert small["spark.sql.shuffle.partitions"] == "200"
         assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
