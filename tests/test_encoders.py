@@ -1,4 +1,4 @@
-"""Frequency, rarity and target encoders on small tables built here."""
+"""Frequency, rarity and target encoders on small made-up tables built here."""
 
 import pytest
 from pyspark.sql import functions as F

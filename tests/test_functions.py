@@ -77,6 +77,7 @@ def test_distributed_selection_matches_sorting(spark):
 
     from riskframe.operators import quantiles
 
+    # Made-up amounts for the test: clustered, spread out and repeated values.
     rng = random.Random(3)
     values = [round(rng.choice([rng.uniform(0, 10), rng.uniform(1e6, 1e9), 5.0]), 2) for _ in range(3000)] + [None] * 7
     df = spark.createDataFrame([(v,) for v in values], "x double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.timeline import TimelineSpec, event_timeline
 
 T0 = datetime.datetime(2024, 1, 1)
+# Made-up events for the test: ties, exact boundaries, null amount, null session, null time.
 EDGE = [
     # event_id, customer, session, time, amount
     (1, 1, 10, "2024-01-01 00:00:00", 100.0),
@@ -74,6 +75,7 @@ def brute_force(rows, mode):
 
 @pytest.mark.parametrize("mode", ["inclusive", "before"])
 def test_trailing_windows_match_brute_force(spark, mode):
+    # Made-up random events for the test, with many same-second and boundary times.
     rng = random.Random(5)
     rows = []
     for c in range(4):
