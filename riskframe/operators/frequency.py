@@ -228,14 +228,15 @@ class FrequencyEncoder:
             t = self.tables[name]
             if self.rows.get(name, broadcast_limit + 1) <= broadcast_limit:
                 t = F.broadcast(t)
-            cond = None
-            for k in keys:
-                c = out[k] == t[k]
-                cond = c if cond is None else cond & c
-            cols = [out[c] for c in out.columns]
-            out = out.join(t, cond, "left").select(*cols, t[name], t[schema.rare_flag_name(tuple(keys))])
+            # Same-name keys: an equi-join on them, where a null key never matches.
+            out = out.join(t, list(keys), "left")
         flags = self.flag_columns()
-        return out.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in flags else F.col(c) for c in out.columns])
+        counts = self.count_columns()
+        return out.select(
+            *[F.col(c) for c in df.columns],
+            *[F.col(c) for c in counts],
+            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in flags],
+        )
 
 
 def file_heads(spark: SparkSession, path: str, n: int) -> DataFrame:

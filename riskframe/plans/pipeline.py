@@ -162,8 +162,10 @@ def prepare_feature_tables(
         names = [*schema.SPLITS, schema.LABELS]
         size_for_input(spark, input_bytes(spark, [table_path(raw_dir, n) for n in names]))
     tables = run_pipeline(spark, raw_dir, out_dir, force)
-    counts = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    # Counting stored tables reads Parquet footers; the counts run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = list(pool.map(lambda df: df.count(), tables.values()))
+    return spark.createDataFrame(list(zip(tables, rows)), "table_name string, rows bigint")
 
 
 def load_labelled_rows(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
