@@ -41,7 +41,7 @@ class FrequencyStore:
         v = self.current_version()
         if v is None:
             return set()
-        rows = self.spark.read.parquet(f"{self._version_dir(v)}/{MANIFEST}").collect()
+        rows = store.read_stored(self.spark, f"{self._version_dir(v)}/{MANIFEST}").collect()
         return {r["split"] for r in rows}
 
     def tables(self) -> dict[str, DataFrame]:

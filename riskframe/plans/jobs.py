@@ -65,8 +65,7 @@ def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed checks of every raw row, written to a quarantine table and read back."""
     failures = union_all([validation_failures(read_events(spark, data_dir, s), s) for s in schema.SPLITS])
     path = f"{run_dir(spark, 'quarantine')}/failures"
-    store.write_table(failures, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(store.write_table(failures, path))
 
 
 def resolve_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +101,7 @@ def merge_late_labels(spark: SparkSession, data_dir: str, batch_days: int = 7, r
             batch = labels.where((F.col(schema.LABEL_TIME) >= F.lit(start)) & (F.col(schema.LABEL_TIME) < F.lit(end)))
             for _ in range(repeat_each):
                 path = f"{folder}/v{i:04d}"
-                store.write_table(upsert_labels(state, batch), path)
-                state = spark.read.parquet(path)
+                state = spark.read.parquet(store.write_table(upsert_labels(state, batch), path))
                 i += 1
             start = end
     events = read_events(spark, data_dir, "train_events").select(schema.CUSTOMER, schema.EVENT)

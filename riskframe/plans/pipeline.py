@@ -169,10 +169,15 @@ def prepare_feature_tables(
 
 
 def load_labelled_rows(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Reads one or several written train feature tables and keeps rows with a target."""
+    """Reads one or several written train feature tables and keeps rows with a target.
+
+    A path written by this pipeline is read at its newest complete attempt;
+    any other path is read as a plain Parquet table.
+    """
     if isinstance(paths, str):
         paths = [paths]
-    return labelled(spark.read.parquet(*paths))
+    resolved = [store.latest_attempt(spark, p) or p for p in paths]
+    return labelled(spark.read.parquet(*resolved))
 
 
 def frequency_encoder_for(spark: SparkSession, raw_dir: str, folder: str, force: bool = False) -> FrequencyEncoder:

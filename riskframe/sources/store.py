@@ -1,16 +1,23 @@
 """Parquet sinks, named table stores and resumable stage outputs.
 
-A table counts as written only when Spark's ``_SUCCESS`` marker is present, so
-a stage that stopped half way is recomputed rather than reused.
+Nothing here overwrites or deletes. A table at ``path`` is a folder of write
+attempts, each a fresh sub-folder; an attempt counts only when Spark's
+``_SUCCESS`` marker is present, and readers take the newest complete one. A
+stage that stopped half way leaves an incomplete attempt that is ignored, and
+rerunning it writes a new attempt beside it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+ATTEMPT_PREFIX = "attempt-"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -23,28 +30,62 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table at ``path`` was written to the end."""
-    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+def children(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def has_success(spark: SparkSession, folder: str) -> bool:
+    """True when the Parquet folder was written to the end."""
+    fs, p = _fs_path(spark, folder.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def latest_attempt(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written attempt of the table at ``path``."""
+    done = [c for c in children(spark, path) if c.startswith(ATTEMPT_PREFIX) and has_success(spark, f"{path}/{c}")]
+    return f"{path.rstrip('/')}/{done[-1]}" if done else None
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return latest_attempt(spark, path) is not None
+
+
+def new_attempt(path: str) -> str:
+    """A fresh attempt folder; names sort by creation time."""
+    return f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Writes ``df`` as a new attempt of the table at ``path`` and returns the attempt folder."""
+    attempt = new_attempt(path)
+    df.write.mode("errorifexists").parquet(attempt)
+    return attempt
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete attempt of the table at ``path``."""
+    attempt = latest_attempt(spark, path)
+    if attempt is None:
+        raise FileNotFoundError(f"no completely written table at {path}")
+    return spark.read.parquet(attempt)
 
 
 def materialize(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], force: bool = False
 ) -> tuple[DataFrame, bool]:
-    """Reuse the table at ``path`` if completely written, else build, write and reread it.
+    """Reuse the table at ``path`` if completely written, else build, write and read it back.
 
     Returns the table and whether it was computed in this call. Reading the
     written table back cuts the lineage, so later stages do not recompute it.
     """
-    if not force and is_complete(spark, path):
-        return spark.read.parquet(path), False
-    write_table(build(), path)
-    return spark.read.parquet(path), True
+    if not force:
+        attempt = latest_attempt(spark, path)
+        if attempt is not None:
+            return spark.read.parquet(attempt), False
+    return spark.read.parquet(write_table(build(), path)), True
 
 
 def save_tables(tables: Mapping[str, DataFrame], folder: str, parallel: int = 8) -> None:
@@ -59,4 +100,4 @@ def tables_complete(spark: SparkSession, folder: str, names: Iterable[str]) -> b
 
 
 def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}") for n in names}
+    return {n: read_stored(spark, f"{folder.rstrip('/')}/{n}") for n in names}

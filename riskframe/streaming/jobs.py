@@ -36,7 +36,7 @@ from riskframe.plans import pipeline
 from riskframe.session import run_dir
 from riskframe.sources import store
 from riskframe.sources.tables import read_events, read_labels, table_path
-from riskframe.streaming.state import VersionedTable, read_batches, upsert, write_batch_once
+from riskframe.streaming.state import VersionedTable, read_batch, read_batches, upsert, write_batch_once
 
 FILES_PER_TRIGGER = 1
 
@@ -288,7 +288,7 @@ def recompute_touched(
         write_batch_once(batch, history_dir, batch_id)
         starts = batch.where(F.col(t).isNotNull()).groupBy(c).agg(F.min(t).alias("_m"))
         write_batch_once(starts, starts_dir, batch_id)
-        starts = spark.read.parquet(f"{starts_dir}/batch={batch_id}")
+        starts = read_batch(spark, starts_dir, batch_id)
         history = read_batches(spark, history_dir, row_schema).drop("batch").join(starts, c)
         horizon = F.col("_m") - F.expr(f"INTERVAL {context_seconds} SECONDS")
         recent = history.where(F.col(t) >= horizon)
@@ -300,8 +300,12 @@ def recompute_touched(
         write_batch_once(fresh.unionByName(untimed), out_dir, batch_id)
 
     _drain([_for_each_batch(arriving, sink, f"{folder}/_checkpoint")])
-    feats = spark.read.parquet(out_dir)
-    segments = spark.read.parquet(starts_dir)
+    feats = read_batches(spark, out_dir, None)
+    if feats is None:
+        return features(spark.createDataFrame([], row_schema))
+    segments = read_batches(spark, starts_dir, None)
+    if segments is None:
+        return feats.drop("batch")
     later = W.partitionBy(c).orderBy("batch").rowsBetween(1, W.unboundedFollowing)
     segments = segments.select(c, F.col("batch").cast("long"), "_m", F.min("_m").over(later).alias("_next"))
     timed = feats.where(F.col(t).isNotNull()).join(segments, [c, "batch"]).where(
@@ -331,7 +335,7 @@ def static_target_encoder(spark: SparkSession, data_dir: str, folder: str) -> Ta
     rows = training_rows(spark, data_dir)
     path = f"{folder}/target_means"
     store.write_table(target_mean_table(rows), path)
-    return TargetEncoder.from_table(spark, spark.read.parquet(path), rows, schema.TARGET_ENCODED_COLUMNS)
+    return TargetEncoder.from_table(spark, store.read_stored(spark, path), rows, schema.TARGET_ENCODED_COLUMNS)
 
 
 def stream_encode_test_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
