@@ -41,3 +41,18 @@ def test_feature_tables_have_the_79_columns_in_order(spark, data_root, scratch):
     assert tables["test_features"].columns == [*schema.RAW_EVENT_NAMES, *derived, *te]
     assert train.where("target is null").count() == 0
     assert tables["train_part_features"].where("operaton_amt is null").count() == 0
+
+
+def test_forced_rerun_adds_attempts_and_keeps_rows(spark, data_root, scratch):
+    from riskframe.sources import store
+
+    raw = f"{data_root}/sf0.001"
+    out = f"{scratch}/forced"
+    first = {r["table_name"]: r["rows"] for r in pipeline.prepare_feature_tables(spark, raw, out).collect()}
+    again = {r["table_name"]: r["rows"] for r in pipeline.prepare_feature_tables(spark, raw, out, force=True).collect()}
+    assert again == first
+    layout = pipeline.Layout(out)
+    attempts = [c for c in store.children(spark, layout.train) if c.startswith(store.ATTEMPT_PREFIX)]
+    assert len(attempts) == 2
+    both = pipeline.load_labelled_rows(spark, [layout.train, layout.train])
+    assert both.count() == 2 * first["train_features"]
