@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskframe.llm import exact_dedup, simhash, source_mix, url_reputation
+from riskframe.llm import byte_bpe, exact_dedup, simhash, source_mix, toxicity, url_reputation
 
 URL_RULES = (
     ("net/", "block"),
@@ -48,3 +50,32 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and the group of near-duplicates that it belongs to."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by models learnt from four fifths of the labelled ones.
+
+    The other fifth, chosen by a checksum of the id, is marked as held out.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = toxicity.fit(docs.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    scored = toxicity.score(docs, model, into="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vocabulary() -> dict[bytes, int]:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
+    ranks = vocabulary()
+    tokens = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode(tokens, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
