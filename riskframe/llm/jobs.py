@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskframe.llm import byte_bpe, exact_dedup, simhash, source_mix, toxicity, url_reputation
+from riskframe.llm import byte_bpe, exact_dedup, line_dedup, passage_dedup, permutation_index, simhash, source_mix, toxicity, url_reputation
 
 URL_RULES = (
     ("net/", "block"),
@@ -79,3 +79,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of the documents that also stand elsewhere, with the first document that has them."""
+    return passage_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    return permutation_index.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that an earlier document or line has already."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
