@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from riskframe.llm.joins import rows_of
 from riskframe.session import cut_lineage
 
 PREFIX_CHARS = 256
@@ -53,13 +54,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     text = normalised(F.col("text"))
-    hashed = texts.join(
-        survivor,
-        F.col("doc_id").eqNullSafe(F.col("s_id"))
-        & (F.length(text) == F.col("s_chars"))
-        & (F.xxhash64(F.substring(text, 1, PREFIX_CHARS)) == F.col("s_prefix")),
-        "left_semi",
-    ).select("doc_id", F.sha2(text, 256).alias("digest"))
+    same = (F.length(text) == F.col("s_chars")) & (F.xxhash64(F.substring(text, 1, PREFIX_CHARS)) == F.col("s_prefix"))
+    hashed = rows_of(texts, survivor, F.col("doc_id"), "s_id", same).select("doc_id", F.sha2(text, 256).alias("digest"))
     hashed = cut_lineage(hashed)
     groups = cut_lineage(
         hashed.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
