@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model = toxicity.fit(docs.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit(toxicity.with_labels(docs.where("not held_out"), _table(spark, folder, "labels")))
     scored = toxicity.score(docs, model, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from riskframe.llm.joins import rows_of
 from riskframe.session import cut_lineage
 
 MIN_CHARS = 30
@@ -53,8 +54,9 @@ def _meeting(rows: DataFrame) -> DataFrame:
 
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of the wanted lines, one row each."""
-    wanted = cut_lineage(wanted.select("line").distinct())
-    return cut_lineage(lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.any_value("text").alias("text")))
+    wanted = cut_lineage(wanted.select(F.col("line").alias("wanted")).distinct())
+    found = rows_of(lines, wanted, F.col("line"), "wanted", F.lit(True))
+    return cut_lineage(found.groupBy("line").agg(F.any_value("text").alias("text")))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -149,7 +151,7 @@ def repeated_lines(
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without their repeated lines; all rows and columns stay, as do null texts."""
     places = cut_lineage(repeated_lines(docs, id_col=id_col, text_col=text_col, **options)).select(F.col("doc_id").alias("r_id"), F.col("places").alias("r_places"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("d_id")).join(places, F.col("d_id") == F.col("r_id"), "left")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("d_id")).join(places.hint("merge"), F.col("d_id") == F.col("r_id"), "left")
     text = F.col("doc").getField(text_col)
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("r_places", i))
     text = F.when(F.col("r_places").isNull(), text).otherwise(F.array_join(kept, "\n"))

@@ -129,4 +129,4 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
     """The documents without those that have a near-duplicate with a smaller id in their component."""
     rest = near_duplicates(docs, id_col=id_col, **options).where("component_id != doc_id")
     rest = cut_lineage(rest.select(F.col("doc_id").alias(id_col)))
-    return docs.join(rest, id_col, "left_anti")
+    return docs.join(rest.hint("merge"), id_col, "left_anti")

@@ -168,6 +168,12 @@ def _logistic_curve(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> t
     return float(weights[0]), float(weights[1])
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents. The labels grow with the corpus, so both sides are shuffled at any size."""
+    labels = labels.select(F.col(id_col).alias("labelled_id"), "toxic").where("toxic is not null").hint("merge")
+    return docs.select(F.col(id_col).alias("document_id"), "text").join(labels, F.col("document_id") == F.col("labelled_id")).select("text", "toxic")
+
+
 def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn from all rows of ``text`` and ``toxic`` (0 or 1); null labels are left out, null texts count as empty.
 
