@@ -11,8 +11,7 @@ from riskframe.session import cut_lineage
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not, by models learnt from all labelled ones."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.with_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return toxicity.score(docs, model, into="pipeline_toxicity").where("pipeline_toxicity < 0.5").select(*docs.columns)
 
 
