@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 # Event time as delivered: date, a space or 'T', time of day, optional white space around.
 EVENT_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})\s*$"
 # Whole numbers with an optional sign, nothing else.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
-
+INTEGER_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -21,8 +21,6 @@ from riskframe import schema
 from riskframe.functions.parsing import hour_of, key_text
 
 RARE_QUANTILE = "0.05"
-# Largest fitted table that is broadcast to the events; larger ones use a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def with_hour(df: DataFrame, time: str = schema.TIME) -> DataFrame:
@@ -218,16 +216,14 @@ class FrequencyEncoder:
     def flag_columns(self) -> list[str]:
         return [schema.rare_flag_name(tuple(k)) for k in self.specs.values()]
 
-    def transform(self, df: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         """Adds each table's count (null for null or unseen keys) and rarity flag (0 when not rare).
 
-        Tables within the row limit are broadcast, so the events are not shuffled.
+        The fitted tables are stored, so Spark knows their size and chooses the join.
         """
         out = df
         for name, keys in self.specs.items():
             t = self.tables[name]
-            if self.rows.get(name, broadcast_limit + 1) <= broadcast_limit:
-                t = F.broadcast(t)
             # Same-name keys: an equi-join on them, where a null key never matches.
             out = out.join(t, list(keys), "left")
         flags = self.flag_columns()

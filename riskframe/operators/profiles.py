@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskframe import schema
 from riskframe.functions.parsing import epoch_seconds, exact_amount, lenient_tinyint
 from riskframe.operators.quantiles import exact_median
+from riskframe.session import cut_lineage
 
 EPS = 1e-6
 
@@ -82,7 +83,8 @@ def amount_scores(
     ``(amt - mean_amt) / (std_amt + eps)``. ``log_amt`` is ln(1 + amount) of the
     unfilled amount, null when it is null or not above -1.
     """
-    prof = customer_amount_profile(df, entity, amount)
+    # Stored, so that adaptive execution can split a customer with a large share of the events.
+    prof = cut_lineage(customer_amount_profile(df, entity, amount))
     out = df.join(prof, entity, "left")
     amt = filled_amount(amount)
     return out.select(

@@ -1,96 +1,82 @@
-"""Exact order statistics of one large column without gathering its values in one task.
-
-Selection by histogram refinement: each pass is one distributed aggregate
-that counts the rows of the current value range in a fixed number of
-equal-width buckets (with their minimum and maximum), so the driver only ever
-receives that many rows. The bucket holding the wanted rank becomes the next
-range; each pass narrows the range by the bucket count, and a range with few
-rows is finished with one small sorted read. The work is a few scans of one
-column, each spread over the whole cluster, whatever the size of the group.
+"""Exact order statistics of large groups without gathering a group's values in one task.
+
+Selection by histogram refinement: each pass counts the rows of every wanted
+value's current range in a fixed number of equal-width buckets, for all groups
+at once. The bucket that holds the wanted rank becomes the next range. After a few
+passes the ranges hold hardly any different values, which are then counted one by one.
+The work is a few scans of one column, each spread over the whole cluster, whatever
+the size and the number of the groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import cut_lineage
+
 BUCKETS = 4096
-FINISH_ROWS = 50_000
+PASSES = 3
+
+
+def _ranked(values: DataFrame, ranks: Column, buckets: int = BUCKETS) -> DataFrame:
+    """``_by``, ``_rank`` and ``_v``: the values at the 0-based ranks, in ascending order, of each group.
+
+    ``values`` has ``_by`` and ``_v`` without null values and should be stored; ``ranks`` is an array that may depend on the group's
+    row count ``n``. Ranks outside a group are left out.
+    """
+    groups = values.groupBy("_by").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    wanted = groups.select("_by", "lo", "hi", "n", F.explode(F.array_distinct(ranks)).alias("_rank")).where("_rank >= 0 and _rank < n")
+    wanted = cut_lineage(wanted.select(F.col("_by").alias("g"), "_rank", F.col("_rank").alias("left"), "lo", "hi"))
+
+    def counted(cell: Column) -> DataFrame:
+        """The cell that holds the wanted rank, per group and rank."""
+        inside = values.join(wanted, F.col("_by").eqNullSafe(F.col("g")) & F.col("_v").between(F.col("lo"), F.col("hi")))
+        cells = inside.groupBy("g", "_rank", "left", cell.alias("cell")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+        )
+        before = F.sum("c").over(Window.partitionBy("g", "_rank").orderBy("cell")) - F.col("c")
+        cells = cells.withColumn("before", before).where("before <= left and left < before + c")
+        return cells.select("g", "_rank", (F.col("left") - F.col("before")).alias("left"), "lo", "hi")
+
+    share = (F.col("_v") - F.col("lo")) / (F.col("hi") - F.col("lo"))
+    bucket = F.when(F.col("hi") > F.col("lo"), F.least(F.floor(share * buckets), F.lit(buckets - 1))).otherwise(0)
+    for _ in range(PASSES):
+        wanted = cut_lineage(counted(bucket))
+    return counted(F.col("_v")).select(F.col("g").alias("_by"), "_rank", F.col("lo").alias("_v"))
+
+
+def _values(df: DataFrame, by: Column, column: str) -> DataFrame:
+    return cut_lineage(df.select(by.alias("_by"), F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull()))
 
 
 def nth_values(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = BUCKETS) -> dict[int, float | None]:
     """Values at the 0-based ``ranks`` of the non-null values of ``column`` in ascending order."""
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
-    out: dict[int, float | None] = {r: None for r in ranks if r < 0 or r >= stats["n"]}
-    wanted = sorted({r for r in ranks if 0 <= r < stats["n"]})
-    if wanted:
-        _select(values, stats["lo"], stats["hi"], 0, stats["n"], wanted, buckets, out)
-    return out
-
-
-def _select(values: DataFrame, lo: float, hi: float, below: int, rows: int, ranks: list[int], buckets: int, out: dict) -> None:
-    """Resolves ``ranks`` (global positions) among the ``rows`` values in [lo, hi], ``below`` values lying under lo."""
-    if lo == hi:
-        out.update({r: lo for r in ranks})
-        return
-    in_range = values.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
-    if rows <= FINISH_ROWS:
-        ordered = [x["_v"] for x in in_range.orderBy("_v").collect()]
-        out.update({r: ordered[r - below] for r in ranks})
-        return
-    width = (hi - lo) / buckets
-    bucket = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-    hist = sorted(
-        in_range.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect(),
-        key=lambda x: x["b"],
-    )
-    pending = list(ranks)
-    for h in hist:
-        inside = [r for r in pending if r < below + h["c"]]
-        if inside:
-            _select(values, h["lo"], h["hi"], below, h["c"], inside, buckets, out)
-            pending = [r for r in pending if r >= below + h["c"]]
-        if not pending:
-            return
-        below += h["c"]
+    found = _ranked(_values(df, F.lit(0), column), F.array(*[F.lit(r).cast("long") for r in ranks]), buckets) if ranks else None
+    return dict.fromkeys(ranks) | ({r["_rank"]: r["_v"] for r in found.collect()} if found is not None else {})
 
 
-def exact_median(df: DataFrame, column: str) -> tuple[int, float | None]:
-    """Count of non-null values and their median (mean of the two middle values when even)."""
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
-    n = stats["n"]
-    if n == 0:
-        return 0, None
-    lo_rank, hi_rank = (n - 1) // 2, n // 2
-    out: dict = {}
-    _select(values, stats["lo"], stats["hi"], 0, n, sorted({lo_rank, hi_rank}), BUCKETS, out)
-    a, b = out[lo_rank], out[hi_rank]
-    return n, a + (b - a) * 0.5
+def _medians(values: DataFrame) -> DataFrame:
+    """``_by`` and ``median``, the mean of the two middle values when their number is even."""
+    middle = F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2))
+    return _ranked(values, middle).groupBy("_by").agg((F.min("_v") + (F.max("_v") - F.min("_v")) * 0.5).alias("median"))
 
 
-MAX_GROUPS = 64
+def exact_median(df: DataFrame, column: str) -> tuple[int, float | None]:
+    """Count of non-null values and their median."""
+    values = _values(df, F.lit(0), column)
+    found = _medians(values).first()
+    return values.count(), found["median"] if found else None
 
 
 def medians_by(df: DataFrame, by: str, column: str) -> DataFrame:
-    """Exact median of ``column`` per value of a low-cardinality ``by`` (null a group of its own).
-
-    Each group is resolved by distributed selection, so a group holding most
-    of the rows is never gathered in one task. The number of groups is
-    checked; more than ``MAX_GROUPS`` is refused.
-    """
-    keys = [r[by] for r in df.select(by).distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(keys) > MAX_GROUPS:
-        raise ValueError(f"{by} has more than {MAX_GROUPS} values")
-    key_type = df.schema[by].dataType
-    rows = []
-    for k in keys:
-        group = df.where(F.col(by).isNull() if k is None else F.col(by) == F.lit(k))
-        rows.append((k, exact_median(group, column)[1]))
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(by, key_type), T.StructField(f"{column}_median", T.DoubleType())])
-    return df.sparkSession.createDataFrame(rows, schema)
+    """Exact median of ``column`` per value of ``by`` (null a group of its own; null where a group has no values)."""
+    medians = _medians(_values(df, F.col(by), column))
+    return (
+        df.select(by)
+        .distinct()
+        .join(medians, F.col(by).eqNullSafe(F.col("_by")), "left")
+        .select(by, F.col("median").alias(f"{column}_median"))
+    )

@@ -1,8 +1,8 @@
 """Target-mean encodings: plain, smoothed and ordered (leakage-free).
 
 Fitting is one grouped aggregate per column over the labelled training rows;
-the result has one row per category value and is attached with a join that
-broadcasts only tables whose row count is within a limit.
+the result has one row per category value, is stored once, and is attached with
+a join that Spark chooses by its size.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from riskframe.session import cut_lineage
 
 PRIOR = "__prior__"
 DEFAULT_ALPHA = 50
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def target_mean_table(
@@ -74,7 +73,7 @@ class TargetEncoder:
         target: str = schema.TARGET,
     ) -> "TargetEncoder":
         """Fits on labelled rows; the prior is a single scalar pulled to the driver."""
-        long = target_mean_table(train, columns, target)
+        long = cut_lineage(target_mean_table(train, columns, target))
         return cls.from_table(train.sparkSession, long, train, columns)
 
     @classmethod
@@ -90,14 +89,12 @@ class TargetEncoder:
             )
         return cls(columns, stats, {c: int(sizes.get(c, 0)) for c in columns}, prior)
 
-    def transform(self, df: DataFrame, alpha: float = 0, suffix: str = "_te", broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    def transform(self, df: DataFrame, alpha: float = 0, suffix: str = "_te") -> DataFrame:
         """Adds ``<column><suffix>``: the value's fitted encoding, the prior when null or unseen."""
         out = df
         prior = F.lit(self.prior).cast("double")
         for c in self.columns:
             t = self.stats[c]
-            if self.rows.get(c, broadcast_limit + 1) <= broadcast_limit:
-                t = F.broadcast(t)
             if alpha:
                 enc = (F.col("_s") + prior * F.lit(float(alpha))) / (F.col("_n") + F.lit(float(alpha)))
             else:
@@ -136,8 +133,8 @@ def ordered_target_encoding(
     prior_c = prior if isinstance(prior, Column) else F.lit(prior).cast("double")
     # A stored row id orders identical copies the same way for every column.
     base = cut_lineage(train.select("*", F.monotonically_increasing_id().alias("_rid")))
-    # Null times sort first within a customer, so they form that customer's first block.
-    day = F.coalesce(F.floor(epoch_seconds(time) / DAY), F.lit(-1).cast("long"))
+    # Null times sort first within a customer, as does the null day of their block.
+    day = F.floor(epoch_seconds(time) / DAY)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), key_text(c).alias("_val")) for c in columns])).alias("_p")
     stacked = base.select(
         "_rid",

@@ -156,7 +156,7 @@ def burst_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast events of the whole session over the customer's earlier fast events."""
     tl = _timeline(spark, data_dir, fast_flag=("fast", GAP_FLAGS["td_lt_1m"]))
     tl = tl.withColumn("td_lt_1m", (F.col("time_diff") < GAP_FLAGS["td_lt_1m"]).cast("long"))
-    sess = tl.groupBy(schema.SESSION).agg(F.sum("td_lt_1m").alias("session_fast"))
+    sess = tl.groupBy(schema.SESSION).agg(F.coalesce(F.sum("td_lt_1m"), F.lit(0)).alias("session_fast"))
     rows = profiles.attach_by_key(tl, sess, schema.SESSION)
     ratio = F.when(F.col(schema.TIME).isNotNull() & (F.col("prior_fast") > 0), F.col("session_fast") / F.col("prior_fast"))
     return rows.select(

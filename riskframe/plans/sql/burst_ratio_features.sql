@@ -15,7 +15,7 @@ allrows AS (
   UNION ALL
   SELECT customer_id, event_id, session_id, ts, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM p WHERE ts IS NULL
 ),
-s AS (SELECT session_id, sum(fast) AS session_fast FROM allrows GROUP BY session_id)
+s AS (SELECT session_id, coalesce(sum(fast), 0) AS session_fast FROM allrows GROUP BY session_id)
 SELECT a.customer_id, a.event_id, a.session_id, CAST(s.session_fast AS BIGINT) AS session_fast, CAST(a.prior_fast AS BIGINT) AS prior_fast,
   CASE WHEN a.ts IS NOT NULL AND a.prior_fast > 0 THEN s.session_fast / a.prior_fast END AS fast_ops_ratio
 FROM allrows a JOIN s ON s.session_id IS NOT DISTINCT FROM a.session_id

@@ -38,7 +38,13 @@ from riskframe.sources import store
 from riskframe.sources.tables import read_events, read_labels, table_path
 from riskframe.streaming.state import VersionedTable, read_batch, read_batches, upsert, write_batch_once
 
-FILES_PER_TRIGGER = 1
+# Session setting for the most files that one micro-batch reads; all new ones if it is unset.
+FILES_PER_BATCH = "spark.riskframe.filesPerBatch"
+
+
+def _source_options(spark: SparkSession) -> dict[str, str]:
+    most = spark.conf.get(FILES_PER_BATCH, None)
+    return {"maxFilesPerTrigger": most} if most else {}
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -56,7 +62,7 @@ def event_stream(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     raw_schema = read_events(spark, data_dir, split).schema
     return (
         spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .options(**_source_options(spark))
         .parquet(stream_source(spark, table_path(data_dir, split)))
     )
 
@@ -65,7 +71,7 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_schema = read_labels(spark, data_dir).schema
     return (
         spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .options(**_source_options(spark))
         .parquet(stream_source(spark, table_path(data_dir, schema.LABELS)))
     )
 
