@@ -15,11 +15,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings that a task remembers; it starts afresh when it has more.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 BLOCK_CHARS = 4_000_000
 
 
@@ -37,7 +37,8 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.adjacent: dict[tuple[int, int], bool] = {}
+        # By both ids in one number, which Python's garbage collector needn't visit.
+        self.adjacent: dict[int, bool] = {}
         self.recent: tuple[bytes, list[int]] = (b"", [-1])
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
@@ -68,7 +69,7 @@ class PrefixEncoder:
                 limit, left = left, merge[1]
             else:
                 limit, right = right + 1, merge[0]
-        self.adjacent[before, token] = apart
+        self.adjacent[before << 32 | token] = apart
         return apart
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
@@ -84,7 +85,7 @@ class PrefixEncoder:
                 token = ranks(piece[start:end])
                 if token is None:
                     continue
-                fits = not start or adjacent((table[start], token))
+                fits = not start or adjacent(table[start] << 32 | token)
                 if fits or fits is None and self._can_follow(table[start], token):
                     table.append(token)
                     break
@@ -163,8 +164,14 @@ class TextEncoder(dict):
                 size += len(text)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have Spark send Python so many rows at a time, for this session; its own default of 10,000 whole texts fills the workers' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of every whole text; null counts as empty, and a column of that name is replaced."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("array<int>")
