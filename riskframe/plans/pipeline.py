@@ -1,7 +1,7 @@
 """The resumable feature pipeline: raw splits and labels to model-ready tables.
 
 Stages, each written to Parquet under the output folder and reused on a rerun
-only when completely written (``_SUCCESS`` present):
+only when completely written (``_SUCCESS`` present) and newer than all their inputs:
 
 1. clean the four event splits (``prepared/<split>``);
 2. fit the sixteen frequency tables on cleaned pretrain, train and pretest
@@ -67,7 +67,11 @@ def clean_stage(spark: SparkSession, raw_dir: str, layout: Layout, force: bool =
 
     def one(split: str) -> DataFrame:
         df, _ = store.materialize(
-            spark, layout.prepared(split), lambda: clean_events(read_events(spark, raw_dir, split)), force
+            spark,
+            layout.prepared(split),
+            lambda: clean_events(read_events(spark, raw_dir, split)),
+            force,
+            newer_than=store.changed_at(spark, table_path(raw_dir, split)),
         )
         return df
 
@@ -77,24 +81,31 @@ def clean_stage(spark: SparkSession, raw_dir: str, layout: Layout, force: bool =
 
 
 def fit_frequency_store(
-    spark: SparkSession, events: DataFrame, folder: str, force: bool = False
+    spark: SparkSession, events: DataFrame, folder: str, force: bool = False, newer_than: int = 0
 ) -> dict[str, DataFrame]:
-    """Fits and stores the sixteen frequency tables, or reloads them when all are complete.
+    """Fits and stores the sixteen frequency tables, or reloads them when all come from one fit begun after ``newer_than``.
 
     The grouping-sets aggregate runs once into a staging table; each named
     table is then written from that small result.
     """
     names = list(schema.FREQUENCY_TABLES)
-    if not force and store.tables_complete(spark, folder, names):
-        return store.load_tables(spark, folder, names)
-    staged, _ = store.materialize(spark, f"{folder}/_all_keys", lambda: fit_frequencies_long(with_hour(events)), force=True)
-    store.save_tables(split_tables(staged), folder)
+    staging = f"{folder}/_all_keys"
+    staged, _ = store.materialize(spark, staging, lambda: fit_frequencies_long(with_hour(events)), force, newer_than)
+    fitted_at = store.written_at(spark, staging)
+    if any(store.written_at(spark, f"{folder}/{name}") < fitted_at for name in names):
+        store.save_tables(split_tables(staged), folder)
     return store.load_tables(spark, folder, names)
 
 
 def frequency_stage(spark: SparkSession, prepared: dict[str, DataFrame], layout: Layout, force: bool = False) -> dict[str, DataFrame]:
     fit_rows = union_all([prepared[s] for s in schema.FIT_SPLITS])
-    return fit_frequency_store(spark, fit_rows, layout.frequency, force)
+    newest = max(store.written_at(spark, layout.prepared(s)) for s in schema.FIT_SPLITS)
+    return fit_frequency_store(spark, fit_rows, layout.frequency, force, newest)
+
+
+def encoder_inputs_at(spark: SparkSession, layout: Layout, split: str) -> int:
+    """When the youngest of a cleaned split and the frequency tables was written."""
+    return max(store.written_at(spark, p) for p in [layout.prepared(split), *[f"{layout.frequency}/{n}" for n in schema.FREQUENCY_TABLES]])
 
 
 def train_part_stage(
@@ -104,7 +115,8 @@ def train_part_stage(
         resolved = resolve_labels(read_labels(spark, raw_dir))
         return build_features(attach_labels(prepared["train_events"], resolved), encoder)
 
-    df, _ = store.materialize(spark, layout.train_part, build, force)
+    newest = max(encoder_inputs_at(spark, layout, "train_events"), store.changed_at(spark, table_path(raw_dir, schema.LABELS)))
+    df, _ = store.materialize(spark, layout.train_part, build, force, newest)
     return df
 
 
@@ -120,7 +132,7 @@ def encode_train_stage(spark: SparkSession, train_part: DataFrame, layout: Layou
         rows = labelled(train_part)
         return add_target_encodings(rows, TargetEncoder.fit(rows))
 
-    df, _ = store.materialize(spark, layout.train, build, force)
+    df, _ = store.materialize(spark, layout.train, build, force, store.written_at(spark, layout.train_part))
     return df
 
 
@@ -131,7 +143,8 @@ def test_stage(
         te = TargetEncoder.fit(train.select(*schema.TARGET_ENCODED_COLUMNS, schema.TARGET))
         return add_target_encodings(build_features(prepared["test_events"], encoder), te)
 
-    df, _ = store.materialize(spark, layout.test, build, force)
+    newest = max(encoder_inputs_at(spark, layout, "test_events"), store.written_at(spark, layout.train))
+    df, _ = store.materialize(spark, layout.test, build, force, newest)
     return df
 
 

@@ -73,17 +73,30 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(attempt)
 
 
+def written_at(spark: SparkSession, path: str) -> int:
+    """When the newest complete attempt of the table at ``path`` was begun, in nanoseconds; 0 if there is none."""
+    attempt = latest_attempt(spark, path)
+    return int(attempt.rsplit("/", 1)[-1].split("-")[1]) if attempt else 0
+
+
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder at ``path`` was last changed, in nanoseconds; 0 where the storage doesn't say."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime()) * 1_000_000
+
+
 def materialize(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], force: bool = False
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], force: bool = False, newer_than: int = 0
 ) -> tuple[DataFrame, bool]:
     """Reuse the table at ``path`` if completely written, else build, write and read it back.
 
+    ``newer_than`` is the time of the youngest input; a table begun before it is built again.
     Returns the table and whether it was computed in this call. Reading the
     written table back cuts the lineage, so later stages do not recompute it.
     """
     if not force:
         attempt = latest_attempt(spark, path)
-        if attempt is not None:
+        if attempt is not None and written_at(spark, path) > newer_than:
             return spark.read.parquet(attempt), False
     return spark.read.parquet(write_table(build(), path)), True
 

@@ -364,11 +364,18 @@ def stream_encode_test_events(spark: SparkSession, data_dir: str, folder: str |
 
 
 def stream_score_test_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Scores arriving test events with a classifier on real-time features (strictly earlier activity)."""
+    """Scores arriving test events with a classifier on real-time features (strictly earlier activity).
+
+    The classifier is trained on the first run in ``folder``; later runs load it.
+    """
     from riskframe import model
 
     folder = folder or run_dir(spark, "stream_score")
-    scorer = model.train_realtime(spark, data_dir, f"{folder}/model")
+    stored = f"{folder}/model"
+    if model.RealtimeModel.is_stored(spark, stored):
+        scorer = model.RealtimeModel.load(spark, stored)
+    else:
+        scorer = model.train_realtime(spark, data_dir, stored)
 
     def score(rows: DataFrame) -> DataFrame:
         return scorer.score(scorer.features(rows)).select(schema.CUSTOMER, schema.EVENT, schema.TIME, "score")
