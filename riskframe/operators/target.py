@@ -19,6 +19,8 @@ from riskframe.operators.timeline import DAY, blocked_running_totals
 from riskframe.session import cut_lineage
 
 PRIOR = "__prior__"
+# Customers whose numbers agree but for these last bits form one range of the ordered encoding.
+CUSTOMER_RANGE_BITS = 10
 DEFAULT_ALPHA = 50
 
 
@@ -124,9 +126,9 @@ def ordered_target_encoding(
 
     The columns are stacked into (column, value) pairs so one ordered scan
     serves all of them. A value can hold a large share of all rows, so the
-    running sums are computed per (column, value, customer, day) block and
-    stitched with the block offsets (a two-level prefix sum), never as one
-    window per value.
+    running sums are computed per (column, value, customer, day) block, and the
+    blocks' own sums per range of 1,024 customer numbers, then of 1,024 such ranges.
+    No window spans a whole value. ``entity`` must be an integer column.
     """
     if prior is None:
         prior = train.agg(F.avg(target)).first()[0]
@@ -152,7 +154,12 @@ def ordered_target_encoding(
         F.col("_rid"),
     ]
     scanned = blocked_running_totals(
-        stacked, ["_col", "_val"], order, ["_one", "_tg"], F.struct(F.col(entity).alias("c"), day.alias("d"))
+        stacked,
+        ["_col", "_val"],
+        order,
+        ["_one", "_tg"],
+        F.struct(F.col(entity).alias("c"), day.alias("d")),
+        coarser=[lambda block: F.struct(F.shiftright(block["c"], CUSTOMER_RANGE_BITS).alias("c"))] * 2,
     )
     n_before = F.col("cum__one") - F.col("_one")
     s_before = F.col("cum__tg") - F.col("_tg")

@@ -19,7 +19,7 @@ aggregates that Spark spills as needed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,7 @@ def blocked_running_totals(
     weights: Sequence[str],
     block: Column,
     prev: tuple[str, Column] | None = None,
+    coarser: Sequence[Callable[[Column], Column]] = (),
 ) -> DataFrame:
     """Running totals of ``weights`` per entity in ``order``, split into blocks.
 
@@ -77,7 +78,13 @@ def blocked_running_totals(
     ``prev_t``: the largest ``t`` among earlier rows meeting ``condition``.
     Rows are only ever grouped by (entity, block), and the small block table by
     entity, so one large entity is spread over many tasks (a two-level prefix sum).
+
+    Where an entity may have very many blocks, ``coarser`` adds levels: each function
+    turns a block of the level below into the larger block that holds it, in the same order.
+    It can't be combined with ``prev``.
     """
+    if coarser and prev is not None:
+        raise ValueError("coarser blocks can't be combined with prev")
     ents = [entity] if isinstance(entity, str) else list(entity)
     pts = points.withColumn("_blk", block)
     local_w = W.partitionBy(*ents, "_blk").orderBy(*order)
@@ -93,11 +100,18 @@ def blocked_running_totals(
     if prev is not None:
         block_aggs.append(F.max(F.when(prev[1], F.col(prev[0]))).alias("_bmax"))
     blocks = pts.groupBy(*ents, "_blk").agg(*block_aggs)
-    before = W.partitionBy(*ents).orderBy("_blk").rowsBetween(W.unboundedPreceding, -1)
-    off_cols = [F.sum(f"_bs_{w}").over(before).alias(f"_off_{w}") for w in weights]
-    if prev is not None:
-        off_cols.append(F.max("_bmax").over(before).alias("_off_prev"))
-    offsets = blocks.select(*ents, "_blk", *off_cols)
+    if coarser:
+        inner = cut_lineage(blocks.withColumnRenamed("_blk", "_inner"))
+        sums = [f"_bs_{w}" for w in weights]
+        totals = blocked_running_totals(inner, ents, ["_inner"], sums, coarser[0](F.col("_inner")), coarser=coarser[1:])
+        off_cols = [(F.col(f"cum_{s}") - F.col(s)).alias(f"_off_{w}") for s, w in zip(sums, weights)]
+        offsets = totals.select(*ents, F.col("_inner").alias("_blk"), *off_cols)
+    else:
+        before = W.partitionBy(*ents).orderBy("_blk").rowsBetween(W.unboundedPreceding, -1)
+        off_cols = [F.sum(f"_bs_{w}").over(before).alias(f"_off_{w}") for w in weights]
+        if prev is not None:
+            off_cols.append(F.max("_bmax").over(before).alias("_off_prev"))
+        offsets = blocks.select(*ents, "_blk", *off_cols)
 
     # Null-safe: a null entity (for instance a null category value) is a group of its own.
     cond = local["_blk"] == offsets["_blk"]
@@ -120,10 +134,14 @@ def blocked_running_totals(
 
 
 def _ranked_rows(df: DataFrame, spec: TimelineSpec) -> DataFrame:
-    """Rows with their second ``_s`` and their rank ``_j`` among the customer's same-second rows."""
+    """Rows with their second ``_s`` and their rank ``_j`` among the customer's same-second rows.
+
+    Rows without a time have no such rank. ``_spread``, 0 for all others, deals them out by
+    event, so that a customer's timeless rows don't meet in one task.
+    """
     s = epoch_seconds(spec.time)
-    rows = df.withColumn("_s", s)
-    same_second = W.partitionBy(spec.entity, "_s")
+    rows = df.withColumn("_s", s).withColumn("_spread", F.when(F.col("_s").isNull(), F.xxhash64(spec.order_id)).otherwise(0))
+    same_second = W.partitionBy(spec.entity, "_s", "_spread")
     rows = rows.select(
         "*",
         (F.row_number().over(same_second.orderBy(spec.order_id)) - 1).alias("_j"),
@@ -293,7 +311,8 @@ def event_timeline(
         kw = kw.withColumn("_fbefore", F.col("cum__fk") - F.col("_fk"))
         key_cols += ["_f0", "_fbefore"]
 
-    joined = rows.join(kw.select(*key_cols), [e, "_s"], "left")
+    kw = kw.select(*key_cols, F.lit(0).cast("long").alias("_spread"))
+    joined = rows.join(kw, [e, "_s", "_spread"], "left")
 
     first = F.col("_j") == 0
     has_time = F.col("_s").isNotNull()
