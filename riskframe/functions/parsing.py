@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Event time as delivered: date, a space or 'T', time of day, optional white space around.
 EVENT_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})\s*$"
+STRICT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Whole numbers with an optional sign, nothing else.
 INTEGER_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -31,8 +32,9 @@ def parse_event_time(c: str | Column) -> Column:
 
 
 def parse_event_time_strict(c: str | Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` and fail the query on any value that does not match."""
-    return F.to_timestamp_ntz(_col(c), F.lit("yyyy-MM-dd HH:mm:ss"))
+    """Parse exactly ``yyyy-MM-dd HH:mm:ss``; text with white space around it or a ``T`` is null, like all else."""
+    c = _col(c)
+    return F.when(c.rlike(STRICT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def lenient_tinyint(c: str | Column) -> Column:

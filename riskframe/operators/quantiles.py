@@ -58,6 +58,14 @@ def nth_values(df: DataFrame, column: str, ranks: Sequence[int], buckets: int =
     return dict.fromkeys(ranks) | ({r["_rank"]: r["_v"] for r in found.collect()} if found is not None else {})
 
 
+def ranked_by(df: DataFrame, by: str, column: str, ranks: Column) -> DataFrame:
+    """``by``, ``rank`` and ``value``: the values of ``column`` at 0-based ranks of their group, in ascending order.
+
+    ``ranks`` is an array that may depend on ``n``, the group's number of non-null values.
+    """
+    return _ranked(_values(df, F.col(by), column), ranks).toDF(by, "rank", "value")
+
+
 def _medians(values: DataFrame) -> DataFrame:
     """``_by`` and ``median``, the mean of the two middle values when their number is even."""
     middle = F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2))

@@ -51,12 +51,3 @@ def read_labels(spark: SparkSession, data_dir: str, name: str = schema.LABELS) -
     """The fraud verdicts, checked against the label schema."""
     df = read_table(spark, table_path(data_dir, name))
     return require_columns(df, schema.LABEL_COLUMNS, name)
-
-
-def read_splits(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> DataFrame:
-    """Several raw splits stacked, with the source table name in column ``split``."""
-    parts = [read_events(spark, data_dir, s).withColumn("split", F.lit(s)) for s in splits]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
