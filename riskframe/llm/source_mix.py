@@ -56,10 +56,16 @@ def _hash_thresholds(cells: DataFrame, budgets: DataFrame) -> DataFrame:
 
     ``cells`` has ``source_no``, ``draw`` and ``size``; ``budgets`` has ``source_no`` and ``budget``.
     """
-    edge = budgets.select("source_no", F.lit(0).cast("long").alias("range"), F.col("budget").alias("left"))
+    edge = None
     for shift in range(DRAW_BITS - STEP_BITS, -1, -STEP_BITS):
-        inside = cells.withColumn("range", F.shiftright("draw", shift + STEP_BITS)).join(edge, ["source_no", "range"])
-        sums = inside.groupBy("source_no", "left", F.shiftright("draw", shift).alias("range")).agg(F.sum("size").alias("size"))
+        part = F.shiftright("draw", shift).alias("range")
+        if edge is None:
+            # Summed before budgets are looked up by source alone, so that no task gets all documents of a source.
+            sums = cut_lineage(cells.groupBy("source_no", part).agg(F.sum("size").alias("size")))
+            sums = sums.join(budgets.withColumnRenamed("budget", "left"), "source_no")
+        else:
+            inside = cells.withColumn("range", F.shiftright("draw", shift + STEP_BITS)).join(edge, ["source_no", "range"])
+            sums = inside.groupBy("source_no", "left", part).agg(F.sum("size").alias("size"))
         running = F.sum("size").over(Window.partitionBy("source_no").orderBy("range"))
         over = sums.withColumn("before", running - F.col("size")).where(F.col("before") + F.col("size") > F.col("left"))
         edge = cut_lineage(
