@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from riskframe.llm.joins import rows_of
 from riskframe.session import cut_lineage
 
+# Shorter lines are compared for equality only.
 MIN_CHARS = 30
 # Where more entries than this meet, lines must share a segment of the rest as well.
 DENSE_SEGMENT = 500
@@ -124,13 +125,13 @@ def repeated_lines(
     """``doc_id`` and ``places``, the positions (from 0) of the lines that an earlier line repeats; documents without any are left out.
 
     A line goes if an equal line, or one within ``edits`` edits, stands earlier, by document id and then by
-    position. Lines shorter than ``min_chars`` always stay. Null texts have no lines, rows without an id are ignored, and rows
+    position. Lines shorter than ``min_chars`` go only if an equal one stands earlier, and empty lines always stay. Null texts have no lines, rows without an id are ignored, and rows
     that repeat an id and its text count as one document.
     """
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "text"))
-    split = split.where(F.length("text") >= min_chars)
+    split = split.where(F.length("text") > 0)
     lines = split.select("doc_id", "place", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "text")
-    entries = _entries(F.col("text"), edits, F.lit(0))
+    entries = F.when(F.length("text") >= min_chars, _entries(F.col("text"), edits, F.lit(0)))
     distinct = cut_lineage(
         lines.groupBy("line", "check").agg(
             F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value(entries).alias("entries")

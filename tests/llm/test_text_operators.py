@@ -91,7 +91,13 @@ def test_lines_within_edits(spark):
     line = "a line that is long enough to be compared with others"
     rows = [(1, f"{line}\nshort"), (2, f"new words that no other document has in it\n{line}!\nshort"), (3, None), (4, line), (None, line), (5, line[:-9] + " something else")]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: "new words that no other document has in it\nshort", 3: None, 4: "", None: line, 5: rows[5][1]}
+    assert got == {1: rows[0][1], 2: "new words that no other document has in it", 3: None, 4: "", None: line, 5: rows[5][1]}
+
+
+def test_short_lines_go_if_equal(spark):
+    rows = [(1, "Menu\n\nHome\n\nMenu"), (2, "Menu!\n\nHome"), (3, "Home\nMenus")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "Menu\n\nHome\n", 2: "Menu!\n", 3: "Menus"}
 
 
 @pytest.mark.parametrize("edits,dense", [(1, 500), (2, 500), (1, 3)])
