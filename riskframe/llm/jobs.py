@@ -23,12 +23,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by rule, else by its host's reputation.
 
-    The page that carries the number of a labelled document is labelled by it:
+    A page shows the document whose number ends its URL's path, and is labelled by it:
     bad if the document is toxic or of low quality.
     """
-    labels = _table(spark, folder, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    return url_reputation.judge_urls(_table(spark, folder, "pages"), outcomes, URL_RULES)
+    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
+    # One row per page, as each label counts for every row of the page.
+    shown = pages.select("page_id", url_reputation.number_at_end(F.col("url")).alias("doc_id")).distinct()
+    outcomes = shown.join(labels, "doc_id").select("page_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

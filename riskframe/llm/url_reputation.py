@@ -27,6 +27,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
+def number_at_end(url: Column) -> Column:
+    """The number that is the last part of a URL's path, before any file extension; null if there is none."""
+    return F.regexp_extract(host_and_path(url)[1], r"/(\d+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; null if none does.
 

@@ -11,7 +11,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe, exact_dedup, line_dedup, passage_dedup, permutation_index, simhash, source_mix, token_counts, toxicity, url_reputation
+from riskframe.llm import byte_bpe, exact_dedup, jobs, line_dedup, passage_dedup, permutation_index, simhash, source_mix, token_counts, toxicity, url_reputation
 
 DOCS = "doc_id long, text string, source string, count int"
 WORDS = "the of and to in is with für Straße été 日本 x1 2020 - ok".split()
@@ -196,3 +196,15 @@ def test_url_verdicts(spark):
         ("notnet", "/", None, "allow"),
     ]
     assert got[200].verdict == "allow"
+
+
+def test_pages_are_labelled_by_the_document_in_their_url(spark, scratch):
+    ends = ["", ".html", "/", "?page=2", "#top"]
+    pages = [(i, f"http://{'bad' if i < 40 else 'good'}.example.com/en/{1000 + i}{ends[i % 5]}") for i in range(80)]
+    pages += [(80, "http://good.example.com/en/about"), (81, None)]
+    # The labels of documents 0 to 79 belong to no page.
+    labels = [(1000 + i, int(i < 40), 1) for i in range(80)] + [(i, int(i >= 40), 1) for i in range(80)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
+    got = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, scratch).collect()}
+    assert got == {i: "block" if i < 40 else "allow" for i in range(82)}
