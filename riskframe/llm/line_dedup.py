@@ -4,12 +4,18 @@ Equal lines are found by hash. Of two lines that differ by at most ``k`` edits,
 split into ``k + 1`` segments has at least one segment intact in the other, near its
 own place. Segments are posted by content and line length, looked up by the
 substrings of lines as long or a little longer, and lines that meet are compared in full.
+
+Longer lines may also differ by a whole word. Two of them have half of their words in common
+at the start or at the end. Lines that share a half are hashed once without each of their words.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from riskframe.llm.joins import rows_of
@@ -17,6 +23,10 @@ from riskframe.session import cut_lineage
 
 # Shorter lines are compared for equality only.
 MIN_CHARS = 30
+# Lines of at least this many words may differ by one.
+MIN_WORDS = 8
+# Odd, so that it has an inverse among the 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
 # Where more entries than this meet, lines must share a segment of the rest as well.
 DENSE_SEGMENT = 500
 MOST_LEVELS = 6
@@ -119,30 +129,78 @@ def similar_lines(lines: DataFrame, entries: DataFrame, edits: int, dense: int =
     return both.where(within_edits(F.col("a_chars"), F.col("b_chars"), edits)).select("a", "b")
 
 
+def _halves(words: Column) -> Column:
+    """Array of hashes of the first and of the last half of the words.
+
+    A line with an even number of words also has halves that are a word shorter, as the line without one of its words has.
+    """
+    n = F.size(words)
+    sizes = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
+    return F.array_distinct(F.array(*[F.xxhash64(F.lit(end), F.slice(words, start, size)) for size in sizes for end, start in ((0, F.lit(1)), (1, n - size + 1))]))
+
+
+def without_each_word(text: str) -> np.ndarray:
+    """Hashes of the whole line and of what is left of it without each of its words.
+
+    The hash is a polynomial in ``BASE`` with the words' hashes as coefficients, so that one pass gives all of them.
+    """
+    words = np.array([xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) for word in text.split(" ")], np.uint64)
+    terms = words * np.cumprod(np.full(len(words), BASE, np.uint64))
+    upto = np.cumsum(terms, dtype=np.uint64)
+    left = upto - terms + (upto[-1] - upto) * np.uint64(pow(BASE, -1, 1 << 64))
+    return np.unique(np.append(left, upto[-1])).view(np.int64)
+
+
+def near_by_word(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``line`` and ``near_first``, the first place of any line that equals it once at most one word is left out of each.
+
+    ``lines`` has ``line`` and ``text``, repeats allowed; ``distinct`` has ``line``, ``first`` and ``halves`` once per line.
+    Lines with the same rest only need the first among them, so that many variants of one line form no pairs.
+    """
+    halves = distinct.select("line", F.explode("halves").alias("half"))
+    shared = cut_lineage(halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half"))
+    texts = _texts(lines, halves.join(shared, "half", "left_semi"))
+
+    @F.pandas_udf("array<long>")
+    def rests(texts: pd.Series) -> pd.Series:
+        return texts.map(without_each_word)
+
+    found = cut_lineage(texts.join(distinct.select("line", "first"), "line").select("line", "first", F.explode(rests("text")).alias("rest")))
+    earliest = found.groupBy("rest").agg(F.min("first").alias("near_first"), F.max("first").alias("last"))
+    earliest = cut_lineage(earliest.where("near_first != last").drop("last"))
+    return found.join(earliest, "rest").where("near_first < first").select("line", "near_first")
+
+
 def repeated_lines(
     docs: DataFrame, edits: int = 1, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text", dense: int = DENSE_SEGMENT
 ) -> DataFrame:
     """``doc_id`` and ``places``, the positions (from 0) of the lines that an earlier line repeats; documents without any are left out.
 
     A line goes if an equal line, or one within ``edits`` edits, stands earlier, by document id and then by
-    position. Lines shorter than ``min_chars`` go only if an equal one stands earlier, and empty lines always stay. Null texts have no lines, rows without an id are ignored, and rows
+    position. A line of ``MIN_WORDS`` words or more also goes if an earlier one equals it but for one word, replaced, added,
+    left out or moved. Lines shorter than ``min_chars`` go only if an equal one stands earlier, and empty lines always stay. Null texts have no lines, rows without an id are ignored, and rows
     that repeat an id and its text count as one document.
     """
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "text"))
     split = split.where(F.length("text") > 0)
     lines = split.select("doc_id", "place", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "text")
     entries = F.when(F.length("text") >= min_chars, _entries(F.col("text"), edits, F.lit(0)))
+    words = F.split("text", " ")
+    halves = F.when((F.length("text") >= min_chars) & (F.size(words) >= MIN_WORDS), _halves(words))
     distinct = cut_lineage(
         lines.groupBy("line", "check").agg(
-            F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value(entries).alias("entries")
+            F.min(F.struct("doc_id", "place")).alias("first"),
+            F.count(F.lit(1)).alias("n"),
+            F.any_value(entries).alias("entries"),
+            F.any_value(halves).alias("halves"),
         )
     )
     links = cut_lineage(similar_lines(lines.select("line", "text"), distinct.select("line", F.explode("entries").alias("e")).select("line", "e.*"), edits, dense))
     both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     firsts = distinct.select("line", "first")
-    earliest = (
-        both_ways.join(firsts.toDF("b", "near_first"), "b").groupBy("a").agg(F.min("near_first").alias("near_first")).withColumnRenamed("a", "line")
-    )
+    near = both_ways.join(firsts.toDF("b", "near_first"), "b").select(F.col("a").alias("line"), "near_first")
+    near = near.unionByName(near_by_word(lines.select("line", "text"), distinct))
+    earliest = near.groupBy("line").agg(F.min("near_first").alias("near_first"))
     keep = distinct.select("line", "check", "first", "n").join(cut_lineage(earliest), "line", "left")
     keep = keep.where("n > 1 or near_first < first").select("line", "check", F.least("first", "near_first").alias("keep"))
     again = lines.drop("text").join(cut_lineage(keep), ["line", "check"]).where(F.struct("doc_id", "place") != F.col("keep"))

@@ -100,6 +100,21 @@ def test_short_lines_go_if_equal(spark):
     assert got == {1: "Menu\n\nHome\n", 2: "Menu!\n", 3: "Menus"}
 
 
+def test_lines_that_differ_by_a_word(spark):
+    words = [f"word{i}" for i in range(9)]
+    texts = []
+    for n in (8, 9):
+        line = words[:n]
+        for i in range(n):
+            variants = [line[:i] + ["different"] + line[i + 1 :], line[:i] + ["additional"] + line[i:], line[:i] + line[i + 1 :]]
+            texts += [(" ".join(line), " ".join(v), len(v) >= 8) for v in variants]
+    texts.append((" ".join(words), " ".join(["other", *words[1:8], "words"]), False))
+    # Each pair has words of its own, so that it meets no other pair.
+    rows = [(2 * k + j, re.sub(r"(\w+)", rf"\1x{k}", t[j])) for k, t in enumerate(texts) for j in (0, 1)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: "" if i % 2 and texts[i // 2][2] else text for i, text in rows}
+
+
 @pytest.mark.parametrize("edits,dense", [(1, 500), (2, 500), (1, 3)])
 def test_similar_lines(spark, edits, dense):
     rng = random.Random(3)
