@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskframe.llm import byte_bpe, exact_dedup, line_dedup, passage_dedup, permutation_index, simhash, source_mix, toxicity, url_reputation
+from riskframe.llm import (
+    byte_bpe,
+    exact_dedup,
+    line_dedup,
+    passage_dedup,
+    permutation_index,
+    simhash,
+    source_divergence,
+    source_mix,
+    toxicity,
+    url_reputation,
+    vector_clusters,
+)
 
 URL_RULES = (
     ("net/", "block"),
@@ -96,3 +108,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that an earlier document or line has already."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def source_word_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources in its language, and the words that stand out."""
+    return source_divergence.audit(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with a digest of each vector's centroid."""
+    found = vector_clusters.cluster(_table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
