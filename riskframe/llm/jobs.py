@@ -10,6 +10,7 @@ from riskframe.llm import (
     byte_bpe,
     exact_dedup,
     line_dedup,
+    page_wrappers,
     passage_dedup,
     permutation_index,
     simhash,
@@ -119,3 +120,9 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight clusters of the embeddings after ten rounds, with a digest of each vector's centroid."""
     found = vector_clusters.cluster(_table(spark, folder, "embeddings"))
     return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = page_wrappers.main_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
