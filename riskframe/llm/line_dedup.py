@@ -6,17 +6,17 @@ own place. Segments are posted by content and line length, looked up by the
 substrings of lines as long or a little longer, and lines that meet are compared in full.
 
 Longer lines may also differ by a whole word. Two of them have half of their words in common
-at the start or at the end. Lines that share a half are hashed once without each of their words.
+at the start or at the end. The words of the other half are added up as numbers, once without each of them.
+
+Where many lines meet, no pairs are formed. Each line only learns the first place of any that is close to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from riskframe.llm.joins import rows_of
 from riskframe.session import cut_lineage
@@ -25,11 +25,14 @@ from riskframe.session import cut_lineage
 MIN_CHARS = 30
 # Lines of at least this many words may differ by one.
 MIN_WORDS = 8
-# Odd, so that it has an inverse among the 64-bit numbers.
-BASE = 0x9E3779B97F4A7C15
-# Where more entries than this meet, lines must share a segment of the rest as well.
-DENSE_SEGMENT = 500
-MOST_LEVELS = 6
+# Where more entries than this meet, what is left of the lines is compared instead of the lines in pairs.
+DENSE_SEGMENT = 16
+# What is left of a line is segmented again until it is this short.
+SHORT_REST = 64
+# Stands for a segment that was taken out of a line; a character for private use.
+GAP = "\uf8f8"
+# Word hashes are cut to this many bits, so that the sum over a line fits a long.
+WORD_BITS = 40
 
 
 def _entries(text: Column, edits: int, outer: Column) -> Column:
@@ -56,20 +59,6 @@ def _entries(text: Column, edits: int, outer: Column) -> Column:
     return F.array_compact(F.array(*entries))
 
 
-def _meeting(rows: DataFrame) -> DataFrame:
-    """The entries whose key other lines have too, with the number of entries per key."""
-    same_key = Window.partitionBy("key")
-    several = F.min("line").over(same_key) != F.max("line").over(same_key)
-    return cut_lineage(rows.withColumn("several", several).withColumn("sharing", F.count("key").over(same_key)).where("several").drop("several"))
-
-
-def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of the wanted lines, one row each."""
-    wanted = cut_lineage(wanted.select(F.col("line").alias("wanted")).distinct())
-    found = rows_of(lines, wanted, F.col("line"), "wanted", F.lit(True))
-    return cut_lineage(found.groupBy("line").agg(F.any_value("text").alias("text")))
-
-
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance is at most ``edits``, by bit-parallel steps over a band of diagonals.
 
@@ -98,77 +87,97 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(apart) <= edits) & (F.getbit(reached, F.greatest(apart + edits, F.lit(0))) == 1)
 
 
-def similar_lines(lines: DataFrame, entries: DataFrame, edits: int, dense: int = DENSE_SEGMENT) -> DataFrame:
-    """Links ``a``, ``b`` between different lines within ``edits`` edits of each other.
+def _earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``line`` and ``near_first``, the first place of any line with the same keys, where that is before the line's own."""
+    rows = cut_lineage(rows)
+    firsts = rows.groupBy(*keys).agg(F.min("first").alias("near_first"), F.max("first").alias("last")).where("near_first != last")
+    return rows.join(firsts.drop("last"), list(keys)).where("near_first < first").select("line", "near_first")
+
+
+def _with_marks(rest: Column, key: Column) -> Column:
+    """Hashes of a text with a mark in place of each character and with one before each and at the end.
+
+    Two texts within one edit share one of them, and all that share one are within one edit.
+    """
+    marked = lambda skipped: lambda i: F.xxhash64(key, F.substr(rest, F.lit(1), i), F.substr(rest, i + 1 + skipped))
+    places = F.sequence(F.lit(0), F.length(rest))
+    return F.array_distinct(F.concat(F.transform(places, marked(0)), F.transform(F.slice(places, 1, F.length(rest)), marked(1))))
 
-    ``lines`` has ``line`` and ``text``, repeats allowed; ``entries`` has each line's entries once.
+
+def _may_be_close(a: Column, b: Column, edits: int, cells: int = 8) -> Column:
+    """Whether texts agree up to some place and from a little later on, as those within one edit do; always true for more edits."""
+    if edits > 1:
+        return F.lit(True)
+    n = F.least(F.length(a), F.length(b))
+    at = [F.floor(n * i / cells).cast("int") for i in range(cells + 1)]
+    same = [(F.left(a, x) == F.left(b, x)) & (F.right(a, n - y) == F.right(b, n - y)) for x, y in zip(at, at[1:])]
+    return reduce(lambda x, y: x | y, same)
+
+
+def within_edits_of_earlier(texts: DataFrame, edits: int = 1, dense: int = DENSE_SEGMENT) -> DataFrame:
+    """``line`` and ``near_first``, first places of lines within ``edits`` edits that stand before it; the least of them is the earliest there is.
+
+    ``texts`` has ``line``, ``first`` and ``text`` once per line.
     A segment that many lines share says little. For these lines, the rest around it is segmented in turn:
-    it is within as many edits. That goes on for up to ``MOST_LEVELS`` levels, where the lines still together
-    differ in a small part only, and costs nothing in links.
+    it is within as many edits. What is short in the end is compared through marks, for a single edit, or in pairs.
     """
-    pairs, rows = None, _meeting(entries)
-    for level in range(MOST_LEVELS):
-        here = rows if level == MOST_LEVELS - 1 else rows.where(F.col("sharing") <= dense)
-        left = here.where("posted").select("key", F.col("line").alias("a"))
-        right = here.select("key", F.col("line").alias("b"), F.col("posted").alias("both"))
-        met = left.join(right, (left["key"] == right["key"]) & (F.col("a") != F.col("b")) & (~F.col("both") | (F.col("a") < F.col("b"))))
-        met = met.select("a", "b")
-        pairs = met if pairs is None else pairs.unionByName(met)
-        more = rows.where(F.col("sharing") > dense)
-        if level == MOST_LEVELS - 1 or more.isEmpty():
+    pairs, near = None, []
+    rows = texts.select("line", "first", F.lit(0).cast("long").alias("outer"), F.col("text").alias("rest"))
+    while True:
+        entries = rows.select("line", "first", "rest", F.explode(_entries(F.col("rest"), edits, F.col("outer"))).alias("e")).select("line", "first", "rest", "e.*")
+        met = entries.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count(F.lit(1)).alias("sharing")).where("a != b")
+        rest = F.concat(F.expr("left(rest, at)"), F.lit(GAP), F.expr("substr(rest, at + size + 1)"))
+        rows = cut_lineage(entries.join(met.select("key", "sharing"), "key").select("line", "first", "key", "posted", "sharing", rest.alias("rest")))
+        many = F.col("sharing") > dense
+        short = F.length("rest") <= SHORT_REST
+        paired = ~many if edits == 1 else ~many | short
+        left = rows.where(paired & F.col("posted")).select("key", F.col("line").alias("a"))
+        right = rows.where(paired).select("key", F.col("line").alias("b"), F.col("posted").alias("both"))
+        found = left.join(right, "key").where("a != b and (not both or a < b)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        pairs = found if pairs is None else pairs.unionByName(found)
+        if edits == 1:
+            marked = rows.where(many & short).select("line", "first", F.explode(_with_marks(F.col("rest"), F.col("key"))).alias("mark"))
+            near.append(_earliest(marked, ["mark"]))
+        rows = rows.where(many & ~short).select("line", "first", F.col("key").alias("outer"), "rest").distinct()
+        if rows.isEmpty():
             break
-        # What is left of the line is kept beside the entry from here on, and only for these lines.
-        whole = more if "rest" in more.columns else more.join(_texts(lines, more).withColumnRenamed("text", "rest"), "line")
-        rest = F.concat(F.expr("left(rest, at)"), F.expr("substr(rest, at + size + 1)"))
-        whole = whole.select("line", F.col("key").alias("outer"), F.col("posted").alias("was_posted"), rest.alias("rest"))
-        inner = whole.select("line", "rest", "was_posted", F.explode(_entries(F.col("rest"), edits, F.col("outer"))).alias("e"))
-        rows = _meeting(inner.select("line", "rest", "e.*"))
-    pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line"))).withColumn("chars", F.split("text", "")).drop("text")
-    both = pairs.join(texts.toDF("a", "a_chars"), "a").join(texts.toDF("b", "b_chars"), "b")
-    return both.where(within_edits(F.col("a_chars"), F.col("b_chars"), edits)).select("a", "b")
+    sides = [texts.select(F.col("line").alias(x), F.col("first").alias(f"{x}_first"), F.col("text").alias(f"{x}_text")) for x in "ab"]
+    both = pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(_may_be_close(F.col("a_text"), F.col("b_text"), edits))
+    # The characters are bound to a variable, so that each text is taken apart once.
+    chars = F.array(F.struct(F.split("a_text", "").alias("a"), F.split("b_text", "").alias("b")))
+    close = both.where(F.exists(chars, lambda c: within_edits(c["a"], c["b"], edits)))
+    near.append(close.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line"), F.least("a_first", "b_first").alias("near_first")))
+    return reduce(DataFrame.unionByName, near)
 
 
 def _halves(words: Column) -> Column:
-    """Array of hashes of the first and of the last half of the words.
+    """Array of ``half``, a hash of the first or of the last half of the words, and ``others``, the rest of the words.
 
     A line with an even number of words also has halves that are a word shorter, as the line without one of its words has.
     """
     n = F.size(words)
-    sizes = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    return F.array_distinct(F.array(*[F.xxhash64(F.lit(end), F.slice(words, start, size)) for size in sizes for end, start in ((0, F.lit(1)), (1, n - size + 1))]))
 
+    def half(size: Column, last: int) -> Column:
+        begin, others = (n - size + 1, F.lit(1)) if last else (F.lit(1), size + 1)
+        return F.struct(F.xxhash64(F.lit(last), F.slice(words, begin, size)).alias("half"), F.slice(words, others, n - size).alias("others"))
 
-def without_each_word(text: str) -> np.ndarray:
-    """Hashes of the whole line and of what is left of it without each of its words.
-
-    The hash is a polynomial in ``BASE`` with the words' hashes as coefficients, so that one pass gives all of them.
-    """
-    words = np.array([xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) for word in text.split(" ")], np.uint64)
-    terms = words * np.cumprod(np.full(len(words), BASE, np.uint64))
-    upto = np.cumsum(terms, dtype=np.uint64)
-    left = upto - terms + (upto[-1] - upto) * np.uint64(pow(BASE, -1, 1 << 64))
-    return np.unique(np.append(left, upto[-1])).view(np.int64)
+    whole, shorter = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
+    return F.array_compact(F.array(half(whole, 0), half(whole, 1), *[F.when(n % 2 == 0, half(shorter, last)) for last in (0, 1)]))
 
 
-def near_by_word(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``line`` and ``near_first``, the first place of any line that equals it once at most one word is left out of each.
+def but_for_a_word_of_earlier(texts: DataFrame) -> DataFrame:
+    """``line`` and ``near_first``, first places of earlier lines that share a half with it and, in any order, all other words but one of each.
 
-    ``lines`` has ``line`` and ``text``, repeats allowed; ``distinct`` has ``line``, ``first`` and ``halves`` once per line.
-    Lines with the same rest only need the first among them, so that many variants of one line form no pairs.
+    ``texts`` has ``line``, ``first`` and ``text`` once per line.
     """
-    halves = distinct.select("line", F.explode("halves").alias("half"))
-    shared = cut_lineage(halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half"))
-    texts = _texts(lines, halves.join(shared, "half", "left_semi"))
-
-    @F.pandas_udf("array<long>")
-    def rests(texts: pd.Series) -> pd.Series:
-        return texts.map(without_each_word)
-
-    found = cut_lineage(texts.join(distinct.select("line", "first"), "line").select("line", "first", F.explode(rests("text")).alias("rest")))
-    earliest = found.groupBy("rest").agg(F.min("first").alias("near_first"), F.max("first").alias("last"))
-    earliest = cut_lineage(earliest.where("near_first != last").drop("last"))
-    return found.join(earliest, "rest").where("near_first < first").select("line", "near_first")
+    words = texts.select("line", "first", F.split("text", " ").alias("words")).where(F.size("words") >= MIN_WORDS)
+    halves = words.select("line", "first", F.explode(_halves(F.col("words"))).alias("h")).select("line", "first", "h.*")
+    number = F.transform("others", lambda word: F.xxhash64(word).bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
+    halves = cut_lineage(halves.select("line", "first", "half", number.alias("numbers")))
+    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
+    halves = halves.join(shared, "half").withColumn("sum", F.aggregate("numbers", F.lit(0).cast("long"), lambda total, n: total + n))
+    rests = F.array_distinct(F.concat(F.array("sum"), F.transform("numbers", lambda n: F.col("sum") - n)))
+    return _earliest(halves.select("line", "first", "half", F.explode(rests).alias("rest")), ["half", "rest"])
 
 
 def repeated_lines(
@@ -177,33 +186,34 @@ def repeated_lines(
     """``doc_id`` and ``places``, the positions (from 0) of the lines that an earlier line repeats; documents without any are left out.
 
     A line goes if an equal line, or one within ``edits`` edits, stands earlier, by document id and then by
-    position. A line of ``MIN_WORDS`` words or more also goes if an earlier one equals it but for one word, replaced, added,
-    left out or moved. Lines shorter than ``min_chars`` go only if an equal one stands earlier, and empty lines always stay. Null texts have no lines, rows without an id are ignored, and rows
+    position. A line of ``MIN_WORDS`` words or more also goes if an earlier one has the same words but for one that is replaced, added,
+    left out or moved; half of the line, at its start or end, must be the same word by word. Lines shorter than ``min_chars`` go only if
+    an equal one stands earlier, and empty lines always stay. Null texts have no lines, rows without an id are ignored, and rows
     that repeat an id and its text count as one document.
     """
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "text"))
     split = split.where(F.length("text") > 0)
     lines = split.select("doc_id", "place", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "text")
-    entries = F.when(F.length("text") >= min_chars, _entries(F.col("text"), edits, F.lit(0)))
-    words = F.split("text", " ")
-    halves = F.when((F.length("text") >= min_chars) & (F.size(words) >= MIN_WORDS), _halves(words))
-    distinct = cut_lineage(
-        lines.groupBy("line", "check").agg(
-            F.min(F.struct("doc_id", "place")).alias("first"),
-            F.count(F.lit(1)).alias("n"),
-            F.any_value(entries).alias("entries"),
-            F.any_value(halves).alias("halves"),
-        )
-    )
-    links = cut_lineage(similar_lines(lines.select("line", "text"), distinct.select("line", F.explode("entries").alias("e")).select("line", "e.*"), edits, dense))
-    both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    firsts = distinct.select("line", "first")
-    near = both_ways.join(firsts.toDF("b", "near_first"), "b").select(F.col("a").alias("line"), "near_first")
-    near = near.unionByName(near_by_word(lines.select("line", "text"), distinct))
-    earliest = near.groupBy("line").agg(F.min("near_first").alias("near_first"))
-    keep = distinct.select("line", "check", "first", "n").join(cut_lineage(earliest), "line", "left")
-    keep = keep.where("n > 1 or near_first < first").select("line", "check", F.least("first", "near_first").alias("keep"))
-    again = lines.drop("text").join(cut_lineage(keep), ["line", "check"]).where(F.struct("doc_id", "place") != F.col("keep"))
+    # Only hashes are kept of the lines; of what they meet by, too.
+    words = lines.withColumn("words", F.when(F.length("text") >= min_chars, F.split("text", " ")))
+    by_segment = F.when(F.length("text") >= min_chars, F.transform(_entries(F.col("text"), edits, F.lit(0).cast("long")), lambda e: e["key"]))
+    by_half = F.when(F.size("words") >= MIN_WORDS, F.transform(_halves(F.col("words")), lambda h: h["half"]))
+    none = F.array().cast("array<long>")
+    hashed = cut_lineage(words.select("doc_id", "place", "line", "check", F.concat(F.coalesce(by_segment, none), F.coalesce(by_half, none)).alias("keys")))
+    distinct = cut_lineage(hashed.groupBy("line", "check").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")))
+
+    keys = hashed.select("line", F.explode("keys").alias("key"))
+    shared = cut_lineage(keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("key"))
+    wanted = cut_lineage(keys.join(shared, "key").select(F.col("line").alias("wanted")).distinct())
+    found = rows_of(lines.select("line", "check", "text"), wanted, F.col("line"), "wanted", F.lit(True))
+    texts = found.groupBy("line").agg(F.min(F.struct("check", "text")).alias("one")).select("line", "one.*")
+    texts = cut_lineage(texts.join(distinct.select("line", "check", "first"), ["line", "check"]))
+
+    near = within_edits_of_earlier(texts, edits, dense).unionByName(but_for_a_word_of_earlier(texts))
+    earliest = near.groupBy("line").agg(F.min("near_first").alias("near_first")).join(texts.select("line", "check"), "line")
+    keep = distinct.join(cut_lineage(earliest), ["line", "check"], "left").where("n > 1 or near_first is not null")
+    keep = cut_lineage(keep.select("line", "check", F.least("first", "near_first").alias("keep")))
+    again = hashed.drop("keys").join(keep, ["line", "check"]).where(F.struct("doc_id", "place") != F.col("keep"))
     return again.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 

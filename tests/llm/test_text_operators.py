@@ -115,16 +115,19 @@ def test_lines_that_differ_by_a_word(spark):
     assert got == {i: "" if i % 2 and texts[i // 2][2] else text for i, text in rows}
 
 
-@pytest.mark.parametrize("edits,dense", [(1, 500), (2, 500), (1, 3)])
-def test_similar_lines(spark, edits, dense):
+@pytest.mark.parametrize("edits,dense,size", [(1, 500, 8), (2, 500, 8), (1, 3, 8), (2, 3, 8), (1, 3, 150)])
+def test_earliest_similar_lines(spark, edits, dense, size):
+    """Against edit distances of all pairs; long lines, most of them alike, are segmented several times."""
     rng = random.Random(3)
-    lines = {"".join(rng.choice("ab") for _ in range(rng.randint(6, 9))) for _ in range(120)}
-    df = spark.createDataFrame([(t,) for t in lines], "text string").select(F.xxhash64("text").alias("line"), "text")
-    entries = df.select("line", F.explode(line_dedup._entries(F.col("text"), edits, F.lit(0))).alias("e")).select("line", "e.*")
-    text = {r.line: r.text for r in df.collect()}
-    got = {frozenset((text[r.a], text[r.b])) for r in line_dedup.similar_lines(df, entries, edits, dense).collect()}
-    pairs = df.select(F.col("text").alias("x")).crossJoin(df.select(F.col("text").alias("y"))).where("x < y")
-    assert got == {frozenset((r.x, r.y)) for r in pairs.where(F.levenshtein("x", "y") <= edits).collect()}
+    start = "".join(rng.choice("abcd") for _ in range(size - 8))
+    lines = sorted({start[: (cut := rng.randint(0, len(start)))] + "".join(rng.choice("ab") for _ in range(rng.randint(6, 9))) + start[cut:] for _ in range(120)})
+    lines += [line[:at] + "x" + line[at + 1 :] for line in lines[:10] for at in (0, size // 2)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "first int, text string").withColumn("line", F.xxhash64("text"))
+    found = line_dedup.within_edits_of_earlier(df, edits, dense).groupBy("line").agg(F.min("near_first").alias("near"))
+    got = {r.first: r.near for r in found.join(df, "line").collect()}
+    pairs = df.select(F.col("first").alias("near"), F.col("text").alias("x")).join(df.select("first", "text"), F.col("near") < F.col("first"))
+    close = pairs.where(F.levenshtein("x", "text") <= edits).groupBy("first").agg(F.min("near").alias("near"))
+    assert got == {r.first: r.near for r in close.collect()}
 
 
 def test_bpe_like_the_library(spark):
