@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from riskframe.llm.joins import limit_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings that a task remembers; it starts afresh when it has more.
-REMEMBERED = 1_000_000
-BLOCK_CHARS = 4_000_000
+REMEMBERED = 600_000
+BLOCK_CHARS = 2_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -35,6 +38,7 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
         self.halves: dict[int, tuple[int, int] | None] = {}
         # By both ids in one number, which Python's garbage collector needn't visit.
@@ -79,36 +83,36 @@ class PrefixEncoder:
         were appended, the part up to an edit where they were changed.
         """
         table = [-1] if known is None else known[: len(piece) + 1]
-        ranks, adjacent = self.ranks.get, self.adjacent.get
+        ranks, adjacent = self.ranks, self.adjacent
         for end in range(len(table), len(piece) + 1):
             for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                token = ranks(piece[start:end])
-                if token is None:
+                last = piece[start:end]
+                if last not in ranks:
                     continue
-                fits = not start or adjacent(table[start] << 32 | token)
-                if fits or fits is None and self._can_follow(table[start], token):
-                    table.append(token)
-                    break
+                token = ranks[last]
+                if start:
+                    both = table[start] << 32 | token
+                    if not (adjacent[both] if both in adjacent else self._can_follow(table[start], token)):
+                        continue
+                table.append(token)
+                break
         return table
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of the piece, read backwards from the last token of the whole; starts from what it shares with the piece before."""
-        token = self.ranks.get(piece)
-        if token is not None:
-            return [token]
+        if piece in self.ranks:
+            return [self.ranks[piece]]
         before, table = self.recent
-        shared = 0
-        for a, b in zip(before, piece):
-            if a != b:
-                break
-            shared += 1
+        shared = len(commonprefix((before, piece)))
         table = self.last_tokens(piece, table[: shared + 1])
         self.recent = piece, table
         end, ids = len(piece), []
         while end:
-            ids.append(table[end])
-            end -= len(self.tokens[table[end]])
-        return ids[::-1]
+            token = table[end]
+            ids.append(token)
+            end -= self.sizes[token]
+        ids.reverse()
+        return ids
 
 
 class TextEncoder(dict):
@@ -123,54 +127,62 @@ class TextEncoder(dict):
         self.pieces = PrefixEncoder(ranks)
         self.split = regex.compile(SPLIT_PATTERN)
         self.before_space = [" " + chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
+        # Packed ids of the pieces that follow others without a space, as punctuation does.
+        self.attached: dict[str, bytes] = {}
 
-    def encode_part(self, part: str) -> bytes:
+    def encode_pieces(self, pieces: list[str]) -> bytes:
         """Ids as packed 32-bit numbers."""
-        pieces = [part] if part[1:].isalpha() and part[0] == " " else self.split.findall(part)
         return array("i", chain.from_iterable(self.pieces.encode(p.encode()) for p in pieces)).tobytes()
 
-    def _by_word(self, text: str) -> bool:
-        return not (text[-1:] == " " or any(spaces in text for spaces in self.before_space))
+    def learn(self, words: set[str]) -> None:
+        """Encode new words in alphabetical order, where each shares most of its prefix table with the one before.
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the new words of the texts in alphabetical order, where each shares most of its prefix table with the one before."""
-        if len(self) >= REMEMBERED:
+        A word that is several pieces is put together from theirs.
+        """
+        if len(self) + len(self.attached) >= REMEMBERED:
             self.clear()
+            self.attached.clear()
             self.pieces.adjacent.clear()
-        new: set[str] = set()
-        for text in texts:
-            if self._by_word(text):
-                new.update(text.split(" ")[1:])
-        for word in sorted(new.difference(self)):
-            self[word] = self.encode_part(" " + word)
-
-    def ids(self, text: str) -> bytes:
-        """Packed ids of a text whose words are learnt."""
-        if not self._by_word(text):
-            return self.encode_part(text)
-        first, *words = text.split(" ")
-        return self.encode_part(first) + b"".join(map(self.__getitem__, words))
+        new = {word for word in words if word not in self}
+        composed = {word: self.split.findall(" " + word) for word in new if not word.isalpha()}
+        new.difference_update(composed)
+        following: set[str] = set()
+        for pieces in composed.values():
+            new.add(pieces[0][1:])
+            following.update(pieces[1:])
+        for word in sorted(word for word in new if word not in self):
+            self[word] = self.encode_pieces([" " + word])
+        for piece in sorted(piece for piece in following if piece not in self.attached):
+            self.attached[piece] = self.encode_pieces([piece])
+        for word, (first, *others) in composed.items():
+            if others:
+                self[word] = self[first[1:]] + b"".join(map(self.attached.__getitem__, others))
+
+    def words_of(self, text: str) -> list[str] | None:
+        """What stands between the spaces of a text; None if a space is followed by another or ends it."""
+        return None if text[-1:] == " " or any(spaces in text for spaces in self.before_space) else text.split(" ")
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Token ids of each text, read in blocks of a few megabytes."""
         block, size = [], 0
         for text in chain(texts, [None]):
             if text is None or size >= BLOCK_CHARS:
-                self.learn(block)
-                yield from (np.frombuffer(self.ids(t), np.int32) for t in block)
+                self.learn(set(chain.from_iterable(words[1:] for _, words in block if words)))
+                for whole, words in block:
+                    first, others = (words[0], words[1:]) if words else (whole, [])
+                    ids = self.encode_pieces(self.split.findall(first)) + b"".join(map(self.__getitem__, others))
+                    yield np.frombuffer(ids, np.int32)
                 block, size = [], 0
             if text is not None:
-                block.append(text)
+                block.append((text, self.words_of(text)))
                 size += len(text)
 
 
-def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Have Spark send Python so many rows at a time, for this session; its own default of 10,000 whole texts fills the workers' memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", into: str = "ids") -> DataFrame:
-    """Add the token ids of every whole text; null counts as empty, and a column of that name is replaced."""
+    """Add the token ids of every whole text; null counts as empty, and a column of that name is replaced.
+
+    Repeated rows stay, each with its ids, and an empty table gives an empty one.
+    """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -183,14 +195,34 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", int
     return docs.withColumn(into, ids(F.col(text_col)))
 
 
+def _decoder(ranks: dict[bytes, int]) -> Callable[[np.ndarray | None], bytes]:
+    text_of = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda ids: b"" if ids is None else b"".join(map(text_of, ids.tolist()))
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for; null counts as no ids. Unknown ids are an error."""
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        text_of = {rank: token for token, rank in shared.value.items()}.__getitem__
+        decode_ids = _decoder(shared.value)
         for batch in batches:
-            yield pd.Series([b"" if ids is None else b"".join(map(text_of, ids.tolist())) for ids in batch], dtype=object)
+            yield pd.Series([decode_ids(ids) for ids in batch], dtype=object)
 
     return tokens.withColumn(into, decoded(F.col(ids_col)))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", into: str = "tokens") -> DataFrame:
+    """Add a struct of the token ids of every whole text and of the bytes ``decoded`` from them, in one pass over the texts."""
+    limit_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decode_ids = TextEncoder(shared.value), _decoder(shared.value)
+        for texts in batches:
+            ids = list(encoder.encode_all(text or "" for text in texts))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(decode_ids, ids), dtype=object)})
+
+    return docs.withColumn(into, tokens(F.col(text_col)))

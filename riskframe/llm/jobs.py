@@ -86,9 +86,8 @@ def vocabulary() -> dict[bytes, int]:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    ranks = vocabulary()
-    tokens = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(tokens, ranks).select(
+    tokens = byte_bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary()).select("doc_id", "tokens.*")
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -17,14 +17,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from riskframe.llm.joins import limit_batches
 from riskframe.session import cut_lineage
 
 ORDER = 5
 DISCOUNT = 0.75
 PASSAGE = 16
-# Log-likelihood ratios are kept in tables of this many entries, whatever the corpus; n-grams that share an entry are averaged.
-SLOT_BITS = 22
-BLOCK_BYTES = 1 << 22
+# N-grams of either class are counted in blocks of about this many.
+BLOCK_BYTES = 1 << 20
 SCORE_STEPS = 50
 
 
@@ -38,32 +38,57 @@ def ngrams(text: str | None) -> np.ndarray:
     return grams
 
 
-def slot(gram: np.ndarray) -> np.ndarray:
-    return ((gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+class GramTable:
+    """Numbers by n-gram, in a table with room for twice as many; it grows with the n-grams and mixes none of them up."""
+
+    FREE = -1
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        self.bits = max(4, (2 * len(grams)).bit_length())
+        home = self._home(grams)
+        order = np.argsort(home, kind="stable")
+        # Each n-gram takes the first free place from its own on.
+        place = np.arange(len(grams)) + np.maximum.accumulate(home[order] - np.arange(len(grams))) if len(grams) else home
+        self.grams = np.full(max(1 << self.bits, place.max(initial=0) + 1) + 1, self.FREE, np.int64)
+        self.values = np.full(len(self.grams), np.nan, np.float32)
+        self.grams[place], self.values[place] = grams[order], values[order]
+
+    def _home(self, grams: np.ndarray) -> np.ndarray:
+        return ((grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        """The numbers of the n-grams; NaN for those that aren't in the table."""
+        found, left, at = np.full(len(grams), np.nan, np.float32), np.arange(len(grams)), self._home(grams)
+        while len(left):
+            there = self.grams[at]
+            same = there == grams[left]
+            found[left[same]] = self.values[at[same]]
+            on = ~same & (there != self.FREE)
+            left, at = left[on], at[on] + 1
+        return found
 
 
 def _count_ngrams(labelled: DataFrame) -> DataFrame:
     """``gram``, ``toxic`` and ``ordinary``: how often each n-gram occurs in texts of either class."""
 
-    def summed(texts: list[np.ndarray], toxic: list[np.ndarray]) -> pd.DataFrame:
-        gram, place = np.unique(np.concatenate(texts), return_inverse=True)
-        in_toxic = np.bincount(place, np.concatenate(toxic), len(gram)).astype(np.int64)
-        return pd.DataFrame({"gram": gram, "toxic": in_toxic, "ordinary": np.bincount(place, minlength=len(gram)) - in_toxic})
+    def summed(texts: list[np.ndarray], toxic: bool) -> pd.DataFrame:
+        gram, n = np.unique(np.concatenate(texts), return_counts=True)
+        return pd.DataFrame({"gram": gram, "toxic": n if toxic else 0, "ordinary": 0 if toxic else n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts: list[np.ndarray] = []
-        toxic: list[np.ndarray] = []
-        size = 0
+        texts: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        sizes = {False: 0, True: 0}
         for batch in batches:
-            for text, is_toxic in zip(batch["text"], batch["toxic"]):
-                texts.append(ngrams(text))
-                toxic.append(np.full(len(texts[-1]), float(is_toxic)))
-                size += len(texts[-1])
-                if size >= BLOCK_BYTES:
-                    yield summed(texts, toxic)
-                    texts, toxic, size = [], [], 0
-        if size:
-            yield summed(texts, toxic)
+            for text, toxic in zip(batch["text"], batch["toxic"] == 1):
+                grams = ngrams(text)
+                texts[toxic].append(grams)
+                sizes[toxic] += len(grams)
+                if sizes[toxic] >= BLOCK_BYTES:
+                    yield summed(texts[toxic], toxic)
+                    texts[toxic], sizes[toxic] = [], 0
+        for toxic, size in sizes.items():
+            if size:
+                yield summed(texts[toxic], toxic)
 
     parts = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInPandas(count, "gram long, toxic long, ordinary long")
     return cut_lineage(parts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
@@ -109,34 +134,28 @@ def _log_ratios(grams: DataFrame) -> DataFrame:
     )
 
 
-def _table(ratios: DataFrame, key: Column, value: str) -> np.ndarray:
-    """The ratios by slot, averaged over what shares one; NaN where there are none."""
-    @F.pandas_udf("long")
-    def slots(keys: pd.Series) -> pd.Series:
-        return pd.Series(slot(keys.to_numpy()))
-
-    rows = ratios.groupBy(slots(key).alias("slot")).agg((F.sum(F.col(value) * F.col("n")) / F.sum("n")).cast("float").alias("ratio"))
-    found = rows.toPandas()  # one row per slot at most
-    table = np.full(1 << SLOT_BITS, np.nan, np.float32)
-    table[found["slot"].to_numpy(np.int64)] = found["ratio"].to_numpy(np.float32)
-    return table
+def _table(ratios: DataFrame, value: str) -> GramTable:
+    """The ratios by n-gram; twelve bytes for each go to the driver and twice or four times as many to every worker."""
+    found = ratios.select("gram", F.col(value).cast("float").alias("ratio")).toArrow()
+    return GramTable(found["gram"].to_numpy(), found["ratio"].to_numpy())
 
 
 @dataclass
 class ToxicityModel:
     """Ratios by n-gram and by history, and the logistic curve that turns a passage's ratio into a score."""
 
-    seen: np.ndarray
-    unseen: np.ndarray
+    seen: GramTable
+    unseen: GramTable
     slope: float = 1.0
     offset: float = 0.0
 
 
-def worst_passage(text: str | None, seen: np.ndarray, unseen: np.ndarray) -> float:
+def worst_passage(text: str | None, seen: GramTable, unseen: GramTable) -> float:
     """The largest log-likelihood ratio per byte over any passage of the text."""
     grams = ngrams(text)
-    ratios = seen[slot(grams)]
-    ratios = np.where(np.isnan(ratios), unseen[slot(grams >> 8)], ratios)
+    ratios = seen[grams]
+    new = np.isnan(ratios)
+    ratios[new] = unseen[grams[new] >> 8]
     sums = np.concatenate([[0.0], np.cumsum(np.nan_to_num(ratios), dtype=np.float64)])
     span = min(PASSAGE, len(grams))
     return float((sums[span:] - sums[: len(sums) - span]).max()) / PASSAGE
@@ -144,6 +163,7 @@ def worst_passage(text: str | None, seen: np.ndarray, unseen: np.ndarray) -> flo
 
 def passage_ratios(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "ratio") -> DataFrame:
     """Add the log-likelihood ratio per byte of each text's most toxic passage."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.seen, model.unseen))
 
     @F.pandas_udf("double")
@@ -182,9 +202,11 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """
     labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     labelled = labelled.withColumn("scale", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
+    limit_batches(labelled.sparkSession)
     labelled = cut_lineage(labelled)
     ratios = cut_lineage(_log_ratios(_count_ngrams(labelled.where("not scale"))))
-    model = ToxicityModel(_table(ratios, F.col("gram"), "seen"), _table(ratios, F.shiftright("gram", 8), "unseen"))
+    histories = ratios.groupBy(F.shiftright("gram", 8).alias("gram")).agg(F.any_value("unseen").alias("unseen"))
+    model = ToxicityModel(_table(ratios, "seen"), _table(histories, "unseen"))
     scored = passage_ratios(labelled.where("scale"), model)
     steps = scored.groupBy(F.round(F.col("ratio") * SCORE_STEPS).alias("step")).agg(F.sum("toxic").alias("toxic"), F.count("toxic").alias("n"))
     steps = steps.toPandas()  # ratios per byte stay within a few dozen, in steps of a fiftieth
@@ -200,7 +222,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "toxicity") -> DataFrame:
     """Add a toxicity between 0 and 1 to every row; a column of that name is replaced.
 
-    Null and empty texts are scored as a text without any toxic passage.
+    Null and empty texts are scored as a text without any toxic passage. Repeated rows stay, and an empty table gives an empty one.
     """
     line = model.slope * F.col(into) + model.offset if model.slope else F.lit(float("-inf"))
     return passage_ratios(docs, model, text_col, into).withColumn(into, 1 / (1 + F.exp(-line)))

@@ -226,3 +226,11 @@ def test_pages_are_labelled_by_the_document_in_their_url(spark, scratch):
     spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
     got = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, scratch).collect()}
     assert got == {i: "block" if i < 40 else "allow" for i in range(82)}
+
+
+def test_tables_of_any_number_of_ngrams():
+    rng = np.random.RandomState(1)
+    for n in (0, 1, 5, 300_000):
+        grams = np.unique(rng.randint(0, 1 << 40, n))
+        table = toxicity.GramTable(grams, np.arange(len(grams), dtype=np.float32))
+        assert np.array_equal(table[grams], np.arange(len(grams))) and np.isnan(table[np.array([1 << 41, (1 << 41) + 1])]).all()
