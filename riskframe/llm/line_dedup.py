@@ -35,12 +35,12 @@ GAP = "\uf8f8"
 WORD_BITS = 40
 
 
-def _entries(text: Column, edits: int, outer: Column) -> Column:
-    """Array of ``key``, ``at``, ``size`` and ``posted`` for the segments of a text and the places where it looks for others'.
+def _entries(text: Column, edits: int, outer: Column, keys_only: bool = False) -> Column:
+    """Array of ``key``, ``at``, ``size`` and ``posted`` for the segments of a text and the places where it looks for others', or of the keys.
 
     A text looks for segments of texts that are shorter by 0 to ``edits`` characters.
     If at most ``i`` edits precede segment ``i`` and at most ``edits - i`` follow it, few places are left
-    for it. The segments posted for its own length also find texts of equal length.
+    for it. The segments posted for its own length also find texts of equal length. Entries are null where the text is too short for them.
     """
     entries = []
     for shorter in range(edits + 1):
@@ -49,14 +49,10 @@ def _entries(text: Column, edits: int, outer: Column) -> Column:
             begin, end = [F.floor(length * j / (edits + 1)).cast("int") for j in (i, i + 1)]
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 at, size = begin + shift, end - begin
-                entry = F.struct(
-                    F.xxhash64(outer, F.lit(i), length, F.substr(text, at + 1, size)).alias("key"),
-                    at.alias("at"),
-                    size.alias("size"),
-                    F.lit(shorter == 0 and shift == 0).alias("posted"),
-                )
-                entries.append(F.when((at >= 0) & (length > 0), entry))
-    return F.array_compact(F.array(*entries))
+                key = F.xxhash64(outer, F.lit(i), length, F.substr(text, at + 1, size))
+                entry = F.struct(key.alias("key"), at.alias("at"), size.alias("size"), F.lit(shorter == 0 and shift == 0).alias("posted"))
+                entries.append(F.when((at >= 0) & (length > 0), key if keys_only else entry))
+    return F.array(*entries)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -124,7 +120,8 @@ def within_edits_of_earlier(texts: DataFrame, edits: int = 1, dense: int = DENSE
     pairs, near = None, []
     rows = texts.select("line", "first", F.lit(0).cast("long").alias("outer"), F.col("text").alias("rest"))
     while True:
-        entries = rows.select("line", "first", "rest", F.explode(_entries(F.col("rest"), edits, F.col("outer"))).alias("e")).select("line", "first", "rest", "e.*")
+        entries = rows.select("line", "first", "rest", F.explode(_entries(F.col("rest"), edits, F.col("outer"))).alias("e")).where("e is not null")
+        entries = entries.select("line", "first", "rest", "e.*")
         met = entries.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count(F.lit(1)).alias("sharing")).where("a != b")
         rest = F.concat(F.expr("left(rest, at)"), F.lit(GAP), F.expr("substr(rest, at + size + 1)"))
         rows = cut_lineage(entries.join(met.select("key", "sharing"), "key").select("line", "first", "key", "posted", "sharing", rest.alias("rest")))
@@ -150,19 +147,25 @@ def within_edits_of_earlier(texts: DataFrame, edits: int = 1, dense: int = DENSE
     return reduce(DataFrame.unionByName, near)
 
 
-def _halves(words: Column) -> Column:
-    """Array of ``half``, a hash of the first or of the last half of the words, and ``others``, the rest of the words.
+def _halves(text: Column, with_others: bool) -> Column:
+    """Array of hashes of the first and of the last half of the words; on request structs of ``half`` and ``others``, the rest of the words.
 
     A line with an even number of words also has halves that are a word shorter, as the line without one of its words has.
     """
-    n = F.size(words)
 
-    def half(size: Column, last: int) -> Column:
-        begin, others = (n - size + 1, F.lit(1)) if last else (F.lit(1), size + 1)
-        return F.struct(F.xxhash64(F.lit(last), F.slice(words, begin, size)).alias("half"), F.slice(words, others, n - size).alias("others"))
+    def halves(words: Column) -> Column:
+        n = F.size(words)
 
-    whole, shorter = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    return F.array_compact(F.array(half(whole, 0), half(whole, 1), *[F.when(n % 2 == 0, half(shorter, last)) for last in (0, 1)]))
+        def half(size: Column, last: int) -> Column:
+            hashed = F.xxhash64(F.lit(last), F.slice(words, n - size + 1 if last else F.lit(1), size))
+            return F.struct(hashed.alias("half"), F.slice(words, F.lit(1) if last else size + 1, n - size).alias("others")) if with_others else hashed
+
+        whole, shorter = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
+        both = lambda size: F.array(half(size, 0), half(size, 1))
+        return F.when(n < MIN_WORDS, F.slice(both(whole), 1, 0)).when(n % 2 == 0, F.concat(both(whole), both(shorter))).otherwise(both(whole))
+
+    # The words are bound to a variable, so that each text is split once.
+    return F.flatten(F.transform(F.array(F.split(text, " ")), halves))
 
 
 def but_for_a_word_of_earlier(texts: DataFrame) -> DataFrame:
@@ -170,8 +173,7 @@ def but_for_a_word_of_earlier(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``line``, ``first`` and ``text`` once per line.
     """
-    words = texts.select("line", "first", F.split("text", " ").alias("words")).where(F.size("words") >= MIN_WORDS)
-    halves = words.select("line", "first", F.explode(_halves(F.col("words"))).alias("h")).select("line", "first", "h.*")
+    halves = texts.select("line", "first", F.explode(_halves(F.col("text"), True)).alias("h")).select("line", "first", "h.*")
     number = F.transform("others", lambda word: F.xxhash64(word).bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
     halves = cut_lineage(halves.select("line", "first", "half", number.alias("numbers")))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
@@ -195,14 +197,11 @@ def repeated_lines(
     split = split.where(F.length("text") > 0)
     lines = split.select("doc_id", "place", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "text")
     # Only hashes are kept of the lines; of what they meet by, too.
-    words = lines.withColumn("words", F.when(F.length("text") >= min_chars, F.split("text", " ")))
-    by_segment = F.when(F.length("text") >= min_chars, F.transform(_entries(F.col("text"), edits, F.lit(0).cast("long")), lambda e: e["key"]))
-    by_half = F.when(F.size("words") >= MIN_WORDS, F.transform(_halves(F.col("words")), lambda h: h["half"]))
-    none = F.array().cast("array<long>")
-    hashed = cut_lineage(words.select("doc_id", "place", "line", "check", F.concat(F.coalesce(by_segment, none), F.coalesce(by_half, none)).alias("keys")))
+    keys = F.when(F.length("text") >= min_chars, F.concat(_entries(F.col("text"), edits, F.lit(0).cast("long"), keys_only=True), _halves(F.col("text"), False)))
+    hashed = cut_lineage(lines.select("doc_id", "place", "line", "check", keys.alias("keys")))
     distinct = cut_lineage(hashed.groupBy("line", "check").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")))
 
-    keys = hashed.select("line", F.explode("keys").alias("key"))
+    keys = hashed.select("line", F.explode("keys").alias("key")).where("key is not null")
     shared = cut_lineage(keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("key"))
     wanted = cut_lineage(keys.join(shared, "key").select(F.col("line").alias("wanted")).distinct())
     found = rows_of(lines.select("line", "check", "text"), wanted, F.col("line"), "wanted", F.lit(True))
