@@ -100,14 +100,26 @@ def _with_marks(rest: Column, key: Column) -> Column:
     return F.array_distinct(F.concat(F.transform(places, marked(0)), F.transform(F.slice(places, 1, F.length(rest)), marked(1))))
 
 
-def _may_be_close(a: Column, b: Column, edits: int, cells: int = 8) -> Column:
-    """Whether texts agree up to some place and from a little later on, as those within one edit do; always true for more edits."""
-    if edits > 1:
-        return F.lit(True)
-    n = F.least(F.length(a), F.length(b))
-    at = [F.floor(n * i / cells).cast("int") for i in range(cells + 1)]
-    same = [(F.left(a, x) == F.left(b, x)) & (F.right(a, n - y) == F.right(b, n - y)) for x, y in zip(at, at[1:])]
-    return reduce(lambda x, y: x | y, same)
+def _common_start(a: Column, b: Column) -> Column:
+    """How many characters two texts have in common at the start, by steps of half the size each."""
+    shorter = F.least(F.length(a), F.length(b))
+    agree = lambda at, size: (at + size <= shorter) & (F.substr(a, at + 1, size) == F.substr(b, at + 1, size))
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(29, -1, -1)]), F.lit(0), lambda at, size: F.when(agree(at, size), at + size).otherwise(at))
+
+
+def texts_within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether the edit distance of two texts is at most ``edits``; what they share at either end is left out, as it takes no edits."""
+
+    def without_start(c: Column) -> Column:  # and reversed, so that a second call does the same for the end
+        start = _common_start(c["a"], c["b"]) + 1
+        return F.struct(F.reverse(F.substr(c["a"], start)).alias("a"), F.reverse(F.substr(c["b"], start)).alias("b"))
+
+    # Columns are bound to variables, so that each step is done once.
+    left = F.transform(F.transform(F.array(F.struct(a.alias("a"), b.alias("b"))), without_start), without_start)
+    if edits == 1:
+        left = F.filter(left, lambda c: F.greatest(F.length(c["a"]), F.length(c["b"])) <= 1)
+    chars = F.transform(left, lambda c: F.struct(F.split(c["a"], "").alias("a"), F.split(c["b"], "").alias("b")))
+    return F.exists(chars, lambda c: within_edits(c["a"], c["b"], edits))
 
 
 def within_edits_of_earlier(texts: DataFrame, edits: int = 1, dense: int = DENSE_SEGMENT) -> DataFrame:
@@ -139,10 +151,8 @@ def within_edits_of_earlier(texts: DataFrame, edits: int = 1, dense: int = DENSE
         if rows.isEmpty():
             break
     sides = [texts.select(F.col("line").alias(x), F.col("first").alias(f"{x}_first"), F.col("text").alias(f"{x}_text")) for x in "ab"]
-    both = pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(_may_be_close(F.col("a_text"), F.col("b_text"), edits))
-    # The characters are bound to a variable, so that each text is taken apart once.
-    chars = F.array(F.struct(F.split("a_text", "").alias("a"), F.split("b_text", "").alias("b")))
-    close = both.where(F.exists(chars, lambda c: within_edits(c["a"], c["b"], edits)))
+    both = pairs.distinct().join(sides[0], "a").join(sides[1], "b")
+    close = both.where(texts_within_edits(F.col("a_text"), F.col("b_text"), edits))
     near.append(close.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line"), F.least("a_first", "b_first").alias("near_first")))
     return reduce(DataFrame.unionByName, near)
 
