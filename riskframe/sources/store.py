@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +58,10 @@ def new_attempt(path: str) -> str:
     return f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Writes ``df`` as a new attempt of the table at ``path`` and returns the attempt folder."""
+def write_table(df: DataFrame, path: str, folders_by: Sequence[str] = ()) -> str:
+    """Writes ``df`` as a new attempt of the table at ``path``, split into folders by some columns, and returns the attempt folder."""
     attempt = new_attempt(path)
-    df.write.mode("errorifexists").parquet(attempt)
+    df.write.mode("errorifexists").partitionBy(*folders_by).parquet(attempt)
     return attempt
 
 

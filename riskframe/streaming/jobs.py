@@ -5,8 +5,8 @@ checkpoints its progress under a fresh folder in the shared checkpoint
 folder, runs with an ``availableNow`` trigger until the input is drained, and
 returns the final stored table. Restarting a job on the same folder resumes
 from the checkpoint: append sinks are exactly-once through the file sink log,
-and upsert sinks through ``VersionedTable``, whose versions are keyed by the
-micro-batch id.
+and upsert sinks through ``ChangeLog``, which stores the changed rows of each
+micro-batch under its id.
 
 Stateful pieces use Spark's own state store where its operators fit
 (running counts, session aggregates, de-duplication). Features that depend on
@@ -36,7 +36,7 @@ from riskframe.plans import pipeline
 from riskframe.session import run_dir
 from riskframe.sources import store
 from riskframe.sources.tables import read_events, read_labels, table_path
-from riskframe.streaming.state import VersionedTable, read_batch, read_batches, upsert, write_batch_once
+from riskframe.streaming.state import ChangeLog, folders_from, read_batch, read_batches, write_batch_once
 
 # Session setting for the most files that one micro-batch reads; all new ones if it is unset.
 FILES_PER_BATCH = "spark.riskframe.filesPerBatch"
@@ -163,14 +163,13 @@ def stream_frequency_counts(spark: SparkSession, data_dir: str, folder: str | No
         s = with_hour(clean_events(event_stream(spark, data_dir, split)))
         arriving = s if arriving is None else arriving.unionByName(s)
     counts = frequency_keys(arriving).groupBy("table_name", "key1", "key2").agg(F.count(F.lit(1)).alias("freq"))
-    table = VersionedTable(spark, f"{folder}/counts")
-    keys = ["table_name", "key1", "key2"]
+    table = ChangeLog(spark, f"{folder}/counts", ["table_name", "key1", "key2"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, lambda old: upsert(old, batch.select(*keys, F.col("freq").cast("long")), keys))
+        table.append(batch_id, batch)
 
     _drain([_for_each_batch(counts, sink, f"{folder}/_checkpoint", mode="update")])
-    return table.latest()
+    return table.read()
 
 
 # ---------------------------------------------------------------- session profiles
@@ -202,10 +201,10 @@ def stream_session_profile(spark: SparkSession, data_dir: str, folder: str | Non
         F.min(s).alias("_first"),
         F.max(s).alias("_last"),
     )
-    table = VersionedTable(spark, f"{folder}/sessions")
+    table = ChangeLog(spark, f"{folder}/sessions", [schema.SESSION])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, lambda old: upsert(old, batch, [schema.SESSION]))
+        table.append(batch_id, batch)
 
     triples = events.select(
         schema.SESSION,
@@ -221,7 +220,7 @@ def stream_session_profile(spark: SparkSession, data_dir: str, folder: str | Non
     distinct = spark.read.parquet(distinct_path).groupBy(schema.SESSION).pivot("dim", list(SESSION_DIMENSIONS)).agg(
         F.count(F.lit(1))
     )
-    latest = table.latest()
+    latest = table.read()
     cond = latest[schema.SESSION].eqNullSafe(distinct[schema.SESSION])
     joined = latest.join(distinct, cond, "left")
     return joined.select(
@@ -244,10 +243,10 @@ def stream_attach_labels(spark: SparkSession, data_dir: str, folder: str | None
     folder = folder or run_dir(spark, "stream_labels")
     events_path = f"{folder}/events"
     ev = event_stream(spark, data_dir, "train_events").select(schema.CUSTOMER, schema.EVENT)
-    state = VersionedTable(spark, f"{folder}/verdicts")
+    state = ChangeLog(spark, f"{folder}/verdicts", [schema.CUSTOMER, schema.EVENT], order=[schema.LABEL_TIME, schema.TARGET])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state.commit(batch_id, lambda old: upsert_labels(old, batch))
+        state.append(batch_id, upsert_labels(None, batch))
 
     _drain(
         [
@@ -256,7 +255,7 @@ def stream_attach_labels(spark: SparkSession, data_dir: str, folder: str | None
         ]
     )
     events = spark.read.parquet(events_path)
-    verdicts = state.latest()
+    verdicts = state.read()
     if verdicts is None:
         return events.select("*", F.lit(None).cast("int").alias(schema.TARGET), F.lit(None).cast("timestamp_ntz").alias(schema.LABEL_TIME))
     return attach_labels(events, verdicts, with_time=True)
@@ -277,39 +276,59 @@ def recompute_touched(
 
     ``features`` maps a customer's rows to one output row each, looking back
     at most ``context_seconds`` plus one earlier row. Each micro-batch appends
-    its cleaned rows to the stored history, and for every customer it touched
+    its cleaned rows to the stored history, which is kept by event day, and for every customer it touched
     recomputes only the rows from that customer's earliest arriving time
     ``m`` onward, with the rows of the preceding ``context_seconds`` and the
     last row before them as context. A later batch that reaches further back
     takes over from its own ``m``: the final table keeps a batch's rows only up
-    to the next start of a later batch for that customer. In-order streams so
-    recompute only their new rows; a late row recomputes what it affects.
+    to the next start of a later batch for that customer.
+
+    In-order streams so recompute only their new rows and read only the days of the context, however long the history is: the
+    last row before the context is a customer's last event, of which a log is kept. A late row recomputes what
+    it affects. Only where it has no earlier row within the context is one looked up in older days.
     """
     history_dir, out_dir, starts_dir = f"{folder}/history", f"{folder}/features", f"{folder}/starts"
     arriving = clean_events(event_stream(spark, data_dir, split))
     row_schema = arriving.schema
-    c, t = schema.CUSTOMER, schema.TIME
+    c, t, e = schema.CUSTOMER, schema.TIME, schema.EVENT
+    last_events = ChangeLog(spark, f"{folder}/last_events", [c], order=[t, e])
+    last_of = lambda rows: rows.groupBy(c).agg(F.max_by(F.struct(*row_schema.names), F.struct(t, e)).alias("last")).select("last.*")
+
+    def days(least: str, below: str | None = None) -> DataFrame:
+        found = folders_from(spark, history_dir, "day", least, below)
+        return spark.read.parquet(*found) if found else spark.createDataFrame([], row_schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, history_dir, batch_id)
-        starts = batch.where(F.col(t).isNotNull()).groupBy(c).agg(F.min(t).alias("_m"))
-        write_batch_once(starts, starts_dir, batch_id)
-        starts = read_batch(spark, starts_dir, batch_id)
-        history = read_batches(spark, history_dir, row_schema).drop("batch").join(starts, c)
+        write_batch_once(batch.withColumn("day", F.to_date(t)), history_dir, batch_id, folders_by=["day"])
+        timed = batch.where(F.col(t).isNotNull())
+        write_batch_once(timed.groupBy(c).agg(F.min(t).alias("_m")), starts_dir, batch_id)
+        last_events.append(batch_id, last_of(timed))
         horizon = F.col("_m") - F.expr(f"INTERVAL {context_seconds} SECONDS")
-        recent = history.where(F.col(t) >= horizon)
-        last_before = history.where(F.col(t) < horizon).groupBy(c).agg(F.max(t).alias("_lb"))
-        earlier = history.join(last_before, [c]).where(F.col(t) == F.col("_lb")).drop("_lb")
-        context = recent.unionByName(earlier)
-        fresh = features(context.drop("_m")).join(starts, c).where(F.col(t) >= F.col("_m")).drop("_m")
+        starts = read_batch(spark, starts_dir, batch_id).withColumn("_h", horizon)
         untimed = features(batch.where(F.col(t).isNull()))
+        first_day = starts.agg(F.min(F.to_date("_h")).cast("string")).first()[0]
+        if first_day is None:
+            write_batch_once(untimed, out_dir, batch_id)
+            return
+        recent = days(first_day).join(starts, c).where(F.col(t) >= F.col("_h"))
+        context, known = recent, last_events.read(upto=batch_id - 1)
+        if known is not None:
+            known = known.join(starts, c)
+            context = context.unionByName(known.where(F.col(t) < F.col("_h")))
+            # Late rows: the customer's last event comes after them, and nothing close stands before.
+            late = known.where(F.col(t) >= F.col("_h")).select(c, "_m", "_h").join(recent.where(F.col(t) < F.col("_m")), c, "left_anti")
+            if not late.isEmpty():
+                last_day = late.agg(F.date_add(F.max(F.to_date("_h")), 1).cast("string")).first()[0]
+                before = last_of(days("", last_day).join(late, c).where(F.col(t) < F.col("_h")))
+                context = context.unionByName(before.join(starts, c))
+        fresh = features(context.drop("_m", "_h")).join(starts.drop("_h"), c).where(F.col(t) >= F.col("_m")).drop("_m")
         write_batch_once(fresh.unionByName(untimed), out_dir, batch_id)
 
     _drain([_for_each_batch(arriving, sink, f"{folder}/_checkpoint")])
-    feats = read_batches(spark, out_dir, None)
+    feats = read_batches(spark, out_dir)
     if feats is None:
         return features(spark.createDataFrame([], row_schema))
-    segments = read_batches(spark, starts_dir, None)
+    segments = read_batches(spark, starts_dir)
     if segments is None:
         return feats.drop("batch")
     later = W.partitionBy(c).orderBy("batch").rowsBetween(1, W.unboundedFollowing)

@@ -8,6 +8,7 @@ from compare import compare, rows_of_spark
 from riskframe import schema
 from riskframe.plans import jobs
 from riskframe.streaming import jobs as stream_jobs
+from riskframe.streaming.state import ChangeLog, folders_from, stored_batches, write_batch_once
 
 
 @pytest.fixture()
@@ -51,3 +52,40 @@ def test_velocity_stream_places_late_rows_by_time(spark, arriving, scratch):
     streamed = stream_jobs.stream_velocity_features(spark, arriving, f"{scratch}/vel")
     batch = jobs._timeline(spark, arriving, split="test_events", windows=("before",)).select(*streamed.columns)
     same(streamed, batch)
+
+
+def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, arriving, scratch, monkeypatch):
+    """The second batch stops after it has stored its history, and before its features."""
+    write, out = stream_jobs.write_batch_once, f"{scratch}/stopped"
+
+    def stopping(df, folder, batch_id, **options):
+        if batch_id == 1 and folder.endswith("/features"):
+            raise RuntimeError("stopped")
+        write(df, folder, batch_id, **options)
+
+    monkeypatch.setattr(stream_jobs, "write_batch_once", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        stream_jobs.stream_velocity_features(spark, arriving, out)
+    monkeypatch.undo()
+    streamed = stream_jobs.stream_velocity_features(spark, arriving, out)
+    same(streamed, jobs._timeline(spark, arriving, split="test_events", windows=("before",)).select(*streamed.columns))
+
+
+@pytest.mark.parametrize("merge_bytes", [0, 1 << 40])
+def test_change_log_keeps_the_newest_rows(spark, scratch, merge_bytes):
+    log = ChangeLog(spark, f"{scratch}/log", ["k"], order=["at"], merge_bytes=merge_bytes)
+    assert log.read() is None
+    batches = [[(1, 5, "a"), (None, 1, "b")], [(1, 4, "late"), (2, 1, "c")], [(None, 1, "newer"), (2, 1, None)], []]
+    for i in (0, 1, 1, 2, 3):  # one batch is handed over again
+        log.append(i, spark.createDataFrame(batches[i], "k int, at int, value string"))
+    rows = lambda upto: {tuple(r) for r in log.read(upto).collect()}
+    assert rows(None) == {(1, 5, "a"), (None, 1, "newer"), (2, 1, None)} and rows(1) == {(1, 5, "a"), (None, 1, "b"), (2, 1, "c")}
+    assert bool(stored_batches(spark, f"{scratch}/log/merged")) == (merge_bytes == 0)
+
+
+def test_only_the_days_asked_for_are_read(spark, scratch):
+    rows = spark.createDataFrame([("2025-04-01",), ("2025-04-09",), (None,)], "day string").selectExpr("day", "1 as x")
+    for batch in (0, 1):
+        write_batch_once(rows, f"{scratch}/days", batch, ["day"])
+    assert [p.rsplit("/", 1)[1] for p in folders_from(spark, f"{scratch}/days", "day", "2025-04-02")] == ["day=2025-04-09"] * 2
+    assert len(folders_from(spark, f"{scratch}/days", "day", "", "2025-04-09")) == 2
