@@ -10,7 +10,7 @@ import pandas as pd
 
 from riskframe import schema
 
-TABLES = (*schema.SPLITS, schema.LABELS)
+TABLES = (*schema.SPLITS, schema.LABELS, "pretest_labels")
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
