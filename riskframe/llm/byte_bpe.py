@@ -11,7 +11,6 @@ import base64
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -103,7 +102,11 @@ class PrefixEncoder:
         if piece in self.ranks:
             return [self.ranks[piece]]
         before, table = self.recent
-        shared = len(commonprefix((before, piece)))
+        shared = 0
+        for old, new in zip(before, piece):
+            if old != new:
+                break
+            shared += 1
         table = self.last_tokens(piece, table[: shared + 1])
         self.recent = piece, table
         end, ids = len(piece), []
@@ -150,8 +153,9 @@ class TextEncoder(dict):
         for pieces in composed.values():
             new.add(pieces[0][1:])
             following.update(pieces[1:])
+        encode = self.pieces.encode
         for word in sorted(word for word in new if word not in self):
-            self[word] = self.encode_pieces([" " + word])
+            self[word] = array("i", encode((" " + word).encode())).tobytes()
         for piece in sorted(piece for piece in following if piece not in self.attached):
             self.attached[piece] = self.encode_pieces([piece])
         for word, (first, *others) in composed.items():
