@@ -2,8 +2,8 @@
 
 All sixteen tables are counted in one scan with grouping sets; the map-side
 partial aggregation leaves only one row per key and task to shuffle. The
-fitted tables are small (one row per category value), so lookups broadcast
-them, but only after their row counts are checked against a limit.
+fitted tables are stored, so Spark knows their sizes and chooses how lookups
+join them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.functions.parsing import hour_of, key_text
+from riskframe.operators.cleaning import union_all
 
 RARE_QUANTILE = "0.05"
 
@@ -238,17 +240,31 @@ class FrequencyEncoder:
 def file_heads(spark: SparkSession, path: str, n: int) -> DataFrame:
     """The first ``n`` stored rows of a Parquet table: files in name order, rows in file order.
 
-    Row counts per file come from a small aggregate over the file metadata
-    column; each file then keeps a prefix of its rows, read in parallel.
+    Files are counted in name order, twice as many at a time, until they hold ``n`` rows. Counting reads
+    only their footers, and the files past these are never opened.
     """
     df = spark.read.parquet(path)
-    meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    counts = sorted((r["_file"], r["n"]) for r in meta.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect())
-    remaining = n
-    allow = []
-    for f, c in counts:
-        take = max(0, min(c, remaining))
-        allow.append((f, take))
-        remaining -= take
-    allowed = spark.createDataFrame(allow, "_file string, _take long")
-    return meta.join(F.broadcast(allowed), "_file").where(F.col("_row") < F.col("_take")).select(*df.columns)
+    names = sorted(df.inputFiles())
+    place = F.col("_metadata.row_index")
+    if len(names) < 2:
+        return df.where(place < n)
+
+    def read(some: Sequence[str]) -> DataFrame:
+        return spark.read.schema(df.schema).option("basePath", path).parquet(*[unquote(name) for name in some])
+
+    full, left, at, step = 0, n, 0, 1
+    while at < len(names) and full == at and left:
+        some = names[at : at + step]
+        counts = read(some).groupBy("_metadata.file_path").agg(F.count(F.lit(1))).collect()
+        # The two sources of names write the part before the path in different ways.
+        rows = {urlsplit(name).path: count for name, count in counts}
+        for name in some:
+            count = rows.get(urlsplit(name).path, 0)
+            if count > left:
+                break
+            full, left = full + 1, left - count
+        at, step = at + len(some), step * 2
+    heads = [read(names[:full])] if full else []
+    if full < len(names) and (left or not full):
+        heads.append(read(names[full : full + 1]).where(place < left))
+    return union_all(heads)

@@ -19,8 +19,8 @@ from riskframe.operators.timeline import DAY, blocked_running_totals
 from riskframe.session import cut_lineage
 
 PRIOR = "__prior__"
-# Customers whose numbers agree but for these last bits form one range of the ordered encoding.
-CUSTOMER_RANGE_BITS = 10
+# Customers or events whose numbers agree but for these last bits form one range of the ordered encoding.
+ID_RANGE_BITS = 10
 DEFAULT_ALPHA = 50
 
 
@@ -64,7 +64,6 @@ class TargetEncoder:
 
     columns: Sequence[str]
     stats: dict[str, DataFrame]
-    rows: dict[str, int]
     prior: float | None
 
     @classmethod
@@ -82,14 +81,13 @@ class TargetEncoder:
     def from_table(cls, spark: SparkSession, long: DataFrame, train: DataFrame, columns: Sequence[str]) -> "TargetEncoder":
         prior_row = long.where(F.col("column_name") == PRIOR).select("te").collect()
         prior = prior_row[0]["te"] if prior_row else None
-        sizes = {r["column_name"]: r["c"] for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("c")).collect()}
         dtypes = dict(train.dtypes)
         stats = {}
         for c in columns:
             stats[c] = long.where(F.col("column_name") == c).select(
                 F.col("value").cast(dtypes[c]).alias(c), F.col("n_rows").alias("_n"), F.col("n_fraud").alias("_s")
             )
-        return cls(columns, stats, {c: int(sizes.get(c, 0)) for c in columns}, prior)
+        return cls(columns, stats, prior)
 
     def transform(self, df: DataFrame, alpha: float = 0, suffix: str = "_te") -> DataFrame:
         """Adds ``<column><suffix>``: the value's fitted encoding, the prior when null or unseen."""
@@ -126,17 +124,24 @@ def ordered_target_encoding(
 
     The columns are stacked into (column, value) pairs so one ordered scan
     serves all of them. A value can hold a large share of all rows, so the
-    running sums are computed per (column, value, customer, day) block, and the
-    blocks' own sums per range of 1,024 customer numbers, then of 1,024 such ranges.
-    No window spans a whole value. ``entity`` must be an integer column.
+    running sums are computed per (column, value, customer, second) block. The
+    blocks' own sums are then totalled per day, per range of 1,024 customer
+    numbers and per 1,024 such ranges. Rows without a time form blocks by their
+    event number. No window spans a whole value, or all rows of a busy customer's
+    day. ``entity`` and ``order_id`` must be integer columns.
     """
     if prior is None:
         prior = train.agg(F.avg(target)).first()[0]
     prior_c = prior if isinstance(prior, Column) else F.lit(prior).cast("double")
     # A stored row id orders identical copies the same way for every column.
     base = cut_lineage(train.select("*", F.monotonically_increasing_id().alias("_rid")))
-    # Null times sort first within a customer, as does the null day of their block.
-    day = F.floor(epoch_seconds(time) / DAY)
+    # Null times sort first within a customer, as does the null second of their blocks.
+    second = epoch_seconds(time)
+    untimed = F.when(second.isNull(), F.shiftright(F.col(order_id).cast("long"), ID_RANGE_BITS))
+    whole_day = lambda block: F.struct(
+        block["c"].alias("c"), F.floor(block["s"] / DAY).alias("d"), F.shiftright(block["e"], ID_RANGE_BITS).alias("e")
+    )
+    customers = lambda block: F.struct(F.shiftright(block["c"], ID_RANGE_BITS).alias("c"))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), key_text(c).alias("_val")) for c in columns])).alias("_p")
     stacked = base.select(
         "_rid",
@@ -158,8 +163,8 @@ def ordered_target_encoding(
         ["_col", "_val"],
         order,
         ["_one", "_tg"],
-        F.struct(F.col(entity).alias("c"), day.alias("d")),
-        coarser=[lambda block: F.struct(F.shiftright(block["c"], CUSTOMER_RANGE_BITS).alias("c"))] * 2,
+        F.struct(F.col(entity).alias("c"), second.alias("s"), untimed.alias("e")),
+        coarser=[whole_day, customers, customers],
     )
     n_before = F.col("cum__one") - F.col("_one")
     s_before = F.col("cum__tg") - F.col("_tg")

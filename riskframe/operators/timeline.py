@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from riskframe import schema
-from riskframe.functions.parsing import epoch_seconds, exact_amount, hour_of, weekday_of
+from riskframe.functions.parsing import epoch_seconds, exact_amount
 from riskframe.session import cut_lineage
 
 DAY = 86_400
@@ -51,16 +51,6 @@ class TimelineSpec:
     amount_scale: int = 2
 
 
-def calendar_parts(df: DataFrame, time: str = schema.TIME) -> DataFrame:
-    """Adds ``hour`` (0-23) and ``weekday`` (Monday 1 .. Sunday 7) of a zone-free time."""
-    return df.withColumn("hour", hour_of(time)).withColumn("weekday", weekday_of(time))
-
-
-def gap_flags(df: DataFrame, gap: str = "time_diff", flags: Mapping[str, int] = GAP_FLAGS) -> DataFrame:
-    """Adds one tinyint flag per threshold: 1 when the gap is strictly below it."""
-    return df.select("*", *[(F.col(gap) < limit).cast("tinyint").alias(name) for name, limit in flags.items()])
-
-
 def blocked_running_totals(
     points: DataFrame,
     entity: str | Sequence[str],

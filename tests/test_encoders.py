@@ -1,9 +1,12 @@
 """Frequency, rarity and target encoders on small made-up tables built here."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import frequency as freq
+from riskframe.operators import target, timeline
 from riskframe.operators.target import TargetEncoder, ordered_target_encoding
 
 
@@ -83,3 +86,45 @@ def test_null_sessions_pool_or_stay_apart(spark):
     apart = {r["event_id"]: r["count"] for r in attach_by_key(ev, stats, "session_id", pool_nulls=False).collect()}
     assert pooled == {1: 1, 2: 2, 3: 2}
     assert apart == {1: 1, 2: None, 3: None}
+
+
+def test_ordered_encoding_splits_a_busy_customers_day(spark, monkeypatch):
+    # One made-up customer with 5,000 events in a day, and 3,000 without a time.
+    n, untimed = 5000, 3000
+    rows = spark.range(n + untimed).select(
+        F.lit(7).cast("long").alias("customer_id"),
+        F.col("id").alias("event_id"),
+        F.when(F.col("id") < n, F.expr("timestamp_ntz '2025-02-01 00:00:00' + make_dt_interval(0, 0, 0, id div 3)")).alias("event_dttm"),
+        F.lit("m").alias("mcc_code"),
+        (F.col("id") % 5 == 0).cast("int").alias("target"),
+    )
+    largest = []
+    original = timeline.blocked_running_totals
+
+    def watched(points, entity, order, weights, block, **kw):
+        sizes = points.groupBy(*([entity] if isinstance(entity, str) else entity), block.alias("_b")).count()
+        largest.append((points.count(), sizes.agg(F.max("count")).first()[0]))
+        return original(points, entity, order, weights, block, **kw)
+
+    monkeypatch.setattr(timeline, "blocked_running_totals", watched)
+    monkeypatch.setattr(target, "blocked_running_totals", watched)
+    got = {r["event_id"]: r["mcc_code_ote"] for r in ordered_target_encoding(rows, ["mcc_code"], alpha=2, prior=0.5).collect()}
+    assert largest[0][0] == n + untimed and largest[0][1] <= 1024
+
+    order = [*range(n, n + untimed), *range(n)]
+    frauds = 0
+    for place, event in enumerate(order):
+        assert got[event] == (pytest.approx((frauds + 1) / (place + 2)) if place else None)
+        frauds += event % 5 == 0
+
+
+@pytest.mark.parametrize("n, expected", [(0, 0), (1, 1), (10, 10), (25, 25), (30, 30)])
+def test_file_heads_open_no_file_past_the_cap(spark, scratch, n, expected):
+    for i in range(3):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.parquet(f"{scratch}/part={i}")
+    # Made up to fail when read: the name sorts last, and the content is no Parquet.
+    os.mkdir(f"{scratch}/part=9")
+    with open(f"{scratch}/part=9/broken.parquet", "w") as f:
+        f.write("not a table")
+    got = sorted(r["id"] for r in freq.file_heads(spark, scratch, n).collect())
+    assert got == list(range(expected))
