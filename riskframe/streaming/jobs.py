@@ -390,11 +390,7 @@ def stream_score_test_events(spark: SparkSession, data_dir: str, folder: str | N
     from riskframe import model
 
     folder = folder or run_dir(spark, "stream_score")
-    stored = f"{folder}/model"
-    if model.RealtimeModel.is_stored(spark, stored):
-        scorer = model.RealtimeModel.load(spark, stored)
-    else:
-        scorer = model.train_realtime(spark, data_dir, stored)
+    scorer = model.stored_realtime(spark, data_dir, f"{folder}/model")
 
     def score(rows: DataFrame) -> DataFrame:
         return scorer.score(scorer.features(rows)).select(schema.CUSTOMER, schema.EVENT, schema.TIME, "score")
