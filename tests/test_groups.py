@@ -3,7 +3,6 @@
 import datetime as dt
 import statistics
 
-from pyspark.sql import functions as F
 
 from riskframe.functions.parsing import lenient_tinyint
 from riskframe.operators.quantiles import medians_by
