@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from riskframe.llm.joins import limit_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encodings that a task remembers; it starts afresh when it has more.
+# Encodings that an encoder remembers; when it has more, it forgets those it has needed only once.
 REMEMBERED = 600_000
 BLOCK_CHARS = 2_000_000
 
@@ -132,6 +132,18 @@ class TextEncoder(dict):
         self.before_space = [" " + chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
         # Packed ids of the pieces that follow others without a space, as punctuation does.
         self.attached: dict[str, bytes] = {}
+        # Words and attached pieces that were needed again after the block that they were learnt from.
+        self.needed: tuple[set[str], set[str]] = set(), set()
+
+    def forget_rare(self) -> None:
+        """Keep only what was needed again since the last call, and none of it if even that is a lot."""
+        for known, needed in zip((self, self.attached), self.needed):
+            kept = {word: known[word] for word in needed} if len(needed) < REMEMBERED // 3 else {}
+            known.clear()
+            known.update(kept)
+            needed.clear()
+        if len(self.pieces.adjacent) >= REMEMBERED:
+            self.pieces.adjacent.clear()
 
     def encode_pieces(self, pieces: list[str]) -> bytes:
         """Ids as packed 32-bit numbers."""
@@ -143,10 +155,9 @@ class TextEncoder(dict):
         A word that is several pieces is put together from theirs.
         """
         if len(self) + len(self.attached) >= REMEMBERED:
-            self.clear()
-            self.attached.clear()
-            self.pieces.adjacent.clear()
-        new = {word for word in words if word not in self}
+            self.forget_rare()
+        new = words.difference(self)
+        self.needed[0].update(words.difference(new))
         composed = {word: self.split.findall(" " + word) for word in new if not word.isalpha()}
         new.difference_update(composed)
         following: set[str] = set()
@@ -154,9 +165,11 @@ class TextEncoder(dict):
             new.add(pieces[0][1:])
             following.update(pieces[1:])
         encode = self.pieces.encode
-        for word in sorted(word for word in new if word not in self):
+        self.needed[0].update(new.intersection(self))
+        self.needed[1].update(following.intersection(self.attached))
+        for word in sorted(new.difference(self)):
             self[word] = array("i", encode((" " + word).encode())).tobytes()
-        for piece in sorted(piece for piece in following if piece not in self.attached):
+        for piece in sorted(following.difference(self.attached)):
             self.attached[piece] = self.encode_pieces([piece])
         for word, (first, *others) in composed.items():
             if others:
@@ -182,6 +195,16 @@ class TextEncoder(dict):
                 size += len(text)
 
 
+_kept: list[TextEncoder] = []
+
+
+def worker_encoder(ranks: dict[bytes, int]) -> TextEncoder:
+    """This Python process's encoder, which still knows the common words of earlier tasks; a new one for another vocabulary."""
+    if not _kept or _kept[0].pieces.ranks != ranks:
+        _kept[:] = [TextEncoder(ranks)]
+    return _kept[0]
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of every whole text; null counts as empty, and a column of that name is replaced.
 
@@ -192,7 +215,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", int
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for texts in batches:
             yield pd.Series(list(encoder.encode_all(text or "" for text in texts)), dtype=object)
 
@@ -224,7 +247,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
 
     @F.pandas_udf("ids array<int>, decoded binary")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, decode_ids = TextEncoder(shared.value), _decoder(shared.value)
+        encoder, decode_ids = worker_encoder(shared.value), _decoder(shared.value)
         for texts in batches:
             ids = list(encoder.encode_all(text or "" for text in texts))
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(decode_ids, ids), dtype=object)})
