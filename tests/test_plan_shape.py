@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from riskframe import schema
 from riskframe.operators.timeline import blocked_running_totals
-from riskframe.plans import jobs
+from riskframe.plans import features, jobs
 
 
 def plan_text(df):
@@ -36,3 +37,16 @@ def test_running_totals_shuffle_their_rows_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # The rows, their sums per block, and these sums by group and back by block.
     assert text.count("Exchange hashpartitioning") == 4
+
+
+def test_the_timeline_of_the_features_moves_only_what_it_needs(spark, data_root, monkeypatch):
+    moved = []
+    original = features.event_timeline
+
+    def watched(df, *args, **kw):
+        moved.append(df.columns)
+        return original(df, *args, **kw)
+
+    monkeypatch.setattr(features, "event_timeline", watched)
+    jobs.build_train_features(spark, f"{data_root}/sf0.001")
+    assert moved and all(len(columns) < len(schema.RAW_EVENT_NAMES) / 2 for columns in moved)
