@@ -480,7 +480,8 @@ def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: ``report``, ``item`` (the group or column the figure is about),
     ``metric`` and ``value`` (as double).
     """
-    df = _report_input(spark, data_dir)
+    # Stored: the reports read it some twenty times.
+    df = cut_lineage(_report_input(spark, data_dir))
     parts = []
 
     def add(name: str, frame: DataFrame, item: str | None, metrics: list[str]) -> None:

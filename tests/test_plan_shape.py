@@ -50,3 +50,7 @@ def test_the_timeline_of_the_features_moves_only_what_it_needs(spark, data_root,
     monkeypatch.setattr(features, "event_timeline", watched)
     jobs.build_train_features(spark, f"{data_root}/sf0.001")
     assert moved and all(len(columns) < len(schema.RAW_EVENT_NAMES) / 2 for columns in moved)
+
+
+def test_the_profiling_report_attaches_labels_once(spark, data_root):
+    assert "train_labels" not in plan_text(jobs.profiling_report(spark, f"{data_root}/sf0.001"))
