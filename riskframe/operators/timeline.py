@@ -1,7 +1,10 @@
 """Per-customer event timelines: gaps, speed flags, trailing windows, running counts.
 
-Design for skew. One customer may own a large share of all events, so nothing
-here is a window over a whole customer:
+Most customers have few events. Their rows are shuffled by customer once, and windows over a
+customer's own rows give all columns.
+
+Design for skew. One customer may own a large share of all events, so nothing is a window over
+all of a busy customer's rows (more than ``TimelineSpec.busy``):
 
 1. Rows are shuffled by (customer, second) only. Same-second events get their
    rank there.
@@ -49,6 +52,8 @@ class TimelineSpec:
     periods: Mapping[str, int] = field(default_factory=lambda: dict(DEFAULT_PERIODS))
     block_seconds: int = DAY
     amount_scale: int = 2
+    # A customer with more events than this is spread over several tasks.
+    busy: int = 1_000
 
 
 def blocked_running_totals(
@@ -234,6 +239,53 @@ def _window_values(spec: TimelineSpec, source: str, prefix: str, without_own: bo
     return out
 
 
+def busy_entities(df: DataFrame, entity: str, most: int) -> DataFrame:
+    """The entities with more than ``most`` rows, as ``_busy``. There are few of them, since each has many rows."""
+    return df.groupBy(F.col(entity).alias("_busy")).count().where(F.col("count") > most).select("_busy")
+
+
+def split_by_activity(df: DataFrame, busy: DataFrame, entity: str, time: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that a window over their entity may hold, and all others: those of busy entities and those without an entity or a time."""
+    marked = df.join(F.broadcast(busy), F.col(entity) == F.col("_busy"), "left")
+    usual = F.col(entity).isNotNull() & F.col(time).isNotNull() & F.col("_busy").isNull()
+    return marked.where(usual).drop("_busy"), marked.where(~usual).drop("_busy")
+
+
+def _usual_timeline(df: DataFrame, spec: TimelineSpec, windows: Sequence[str], fast_flag: tuple[str, int] | None, prefix: Callable[[str], str]) -> DataFrame:
+    """``event_timeline`` for rows with a customer and a time, where no customer has many: one shuffle and one sort."""
+    in_order = W.partitionBy(spec.entity).orderBy("_s", spec.order_id)
+    by_second = W.partitionBy(spec.entity).orderBy("_s")
+    amount = F.col(spec.amount) if spec.amount in df.columns else F.lit(None).cast("double")
+    rows = df.select("*", epoch_seconds(spec.time).alias("_s"), amount.alias("_a"), exact_amount(amount, spec.amount_scale).alias("_exact"))
+    rows = rows.select("*", (F.col("_s") - F.lag("_s").over(in_order)).alias("gap"))
+    out = [F.coalesce("gap", F.lit(0)).cast("long").alias("time_diff"), F.col("gap").cast("long")]
+
+    def measured(seconds: int, names: Sequence[str]) -> list[Column]:
+        frame = by_second.rangeBetween(1 - seconds, 0)
+        total = F.coalesce(F.sum("_exact").over(frame), F.lit(0).cast(f"decimal(38,{spec.amount_scale})"))
+        return [c.alias(n) for c, n in zip((F.count(F.lit(1)).over(frame), F.count("_a").over(frame), total), names)]
+
+    if windows:
+        names = _measures(spec)
+        here = [c for i, p in enumerate(spec.periods.values()) for c in measured(p, names[3 * i : 3 * i + 3])]
+        own = ["_own_n", "_own_na", "_own_sa"]
+        rows = rows.select("*", *here, *(measured(1, own) if "before" in windows else ()))
+        rows = rows.withColumn("_here", F.struct(*names))
+        if "before" in windows:
+            rows = rows.withColumn("_own", F.struct(*own))
+        if "previous_event" in windows:
+            rows = rows.withColumn("_before", F.lag("_here").over(in_order))
+        for m in windows:
+            out += _window_values(spec, "_before" if m == "previous_event" else "_here", prefix(m), without_own=m == "before")
+    if fast_flag is not None:
+        name, limit = fast_flag
+        earlier = in_order.rowsBetween(W.unboundedPreceding, -1)
+        rows = rows.withColumn("_fast", (F.coalesce("gap", F.lit(0)) < limit).cast("long"))
+        rows = rows.withColumn("_prior", F.sum("_fast").over(earlier))
+        out.append(F.col("_prior").alias(f"prior_{name}"))
+    return rows.select(*df.columns, *out)
+
+
 def event_timeline(
     df: DataFrame,
     spec: TimelineSpec | None = None,
@@ -261,11 +313,17 @@ def event_timeline(
     row's gap or window.
     """
     spec = spec or TimelineSpec()
-    e = spec.entity
     for m in windows:
         if m not in WINDOW_MODES:
             raise ValueError(f"unknown window mode {m!r}")
     prefix = (lambda m: f"{m}_") if len(windows) > 1 else (lambda m: "")
+    usual, others = split_by_activity(df, busy_entities(df.where(F.col(spec.time).isNotNull()), spec.entity, spec.busy), spec.entity, spec.time)
+    return _usual_timeline(usual, spec, windows, fast_flag, prefix).unionByName(_spread_timeline(others, spec, windows, fast_flag, prefix))
+
+
+def _spread_timeline(df: DataFrame, spec: TimelineSpec, windows: Sequence[str], fast_flag: tuple[str, int] | None, prefix: Callable[[str], str]) -> DataFrame:
+    """``event_timeline`` for any rows, without a window over all rows of a customer."""
+    e = spec.entity
     names = [f"{s}_{p}" for p in spec.periods for s in ("cnt", "sum", "mean")]
 
     rows = _ranked_rows(df, spec)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators.timeline import TimelineSpec, event_timeline
+from riskframe.operators.timeline import TimelineSpec, _usual_timeline, event_timeline
 
 T0 = datetime.datetime(2024, 1, 1)
 # Made-up events for the test: ties, exact boundaries, null amount, null session, null time.
@@ -114,3 +114,24 @@ def test_small_blocks_give_the_same_result(spark):
     a = sorted(event_timeline(df, TimelineSpec(), windows=("previous_event",), fast_flag=("fast", 60)).collect())
     b = sorted(event_timeline(df, TimelineSpec(block_seconds=60), windows=("previous_event",), fast_flag=("fast", 60)).collect())
     assert a == b
+
+
+def test_busy_customers_get_the_same_columns(spark):
+    rng = random.Random(11)
+    # Made-up events: customer 0 is busy, many share a second, a few have no time, amount or customer.
+    rows = [
+        (i, rng.choice([0, 0, 0, 1, 2, 3, None]), rng.choice([None, *[T0 + datetime.timedelta(seconds=rng.choice([5, 3_000, 90_000]) * rng.randrange(12))] * 20]), rng.choice([None, 0.1, 2.5, -7.25]))
+        for i in range(150)
+    ]
+    df = spark.createDataFrame(rows, "event_id long, customer_id long, event_dttm timestamp_ntz, operaton_amt double")
+    results = []
+    for busy in (0, 40, 1_000):
+        out = event_timeline(df, TimelineSpec(busy=busy), windows=("inclusive", "before", "previous_event"), fast_flag=("fast", 60))
+        results.append((out.schema.simpleString(), sorted(map(tuple, out.collect()))))
+    assert results[0] == results[1] == results[2]
+
+
+def test_rows_of_quiet_customers_move_once(spark):
+    df = edge_frame(spark).where("event_dttm is not null")
+    plan = _usual_timeline(df, TimelineSpec(), ("previous_event",), ("fast", 60), lambda mode: "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
