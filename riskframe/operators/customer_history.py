@@ -1,7 +1,7 @@
 """What was known about a customer at the time of an event: fraud verdicts so far, and how new its values are.
 
-Both count only what lies strictly before the event. Running totals are kept per customer and
-day (see ``timeline.blocked_running_totals``), so that no task holds all of a busy customer's rows.
+Both count only what lies strictly before the event. A busy customer's running totals are kept per
+day (see ``timeline.blocked_running_totals``), so that no task holds all of its rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.functions.parsing import epoch_seconds, key_text
-from riskframe.operators.timeline import DAY, blocked_running_totals
+from riskframe.operators.timeline import DAY, blocked_running_totals, busy_entities, split_by_activity
 from riskframe.session import cut_lineage
 
 NOVELTY_COLUMNS = ("mcc_code", "channel_indicator_type", "operating_system_type", "timezone", "browser_language", "device_system_version")
@@ -21,6 +21,8 @@ NOVELTY_COLUMNS = ("mcc_code", "channel_indicator_type", "operating_system_type"
 # A span of seconds is covered by aligned blocks of 1, 16, 256 ... seconds; the largest last 8.5 years.
 BLOCK_BASE = 16
 BLOCK_LEVELS = 8
+# A customer with more rows than this is spread over several tasks.
+BUSY = 10_000
 
 
 def _covering_blocks(first: Column, last: Column) -> Column:
@@ -98,13 +100,37 @@ def verdict_history(events: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(known, [c, "_s"], "left").select(*events.columns, "known_verdicts", "known_frauds", "last_fraud_dttm")
 
 
-def value_novelty(events: DataFrame, history: DataFrame, columns: Sequence[str] = NOVELTY_COLUMNS) -> DataFrame:
+def value_novelty(events: DataFrame, history: DataFrame, columns: Sequence[str] = NOVELTY_COLUMNS, busy: int = BUSY) -> DataFrame:
     """Adds ``prior_events``, the customer's rows in ``history`` before each event, and per column ``<column>_prior``.
 
     The latter counts those rows that hold the event's own value; it is null where that is null. Events
-    without a time get nulls and count for no other event. All columns are counted in one pass.
+    without a time get nulls and count for no other event. Only customers with more than ``busy`` rows
+    are counted value by value; the rows of all others move once.
     """
     c = schema.CUSTOMER
+    many = cut_lineage(busy_entities(events.select(c).unionByName(history.select(c)), c, busy))
+    (events, other_events), (history, other_history) = (split_by_activity(df, many, c, schema.TIME) for df in (events, history))
+    return _usual_novelty(events, history, columns).unionByName(_spread_novelty(other_events, other_history, columns))
+
+
+def _usual_novelty(events: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``value_novelty`` where no customer has many rows: windows over the rows of each, which are shuffled by customer once."""
+    c = schema.CUSTOMER
+    past = history.select(c, schema.TIME, *columns).withColumn("_n", F.lit(1))
+    # Events are places to read the counts at, with nothing to add to them.
+    rows = events.withColumn("_n", F.lit(0)).unionByName(past, allowMissingColumns=True).withColumn("_s", epoch_seconds(schema.TIME)).repartition(c)
+
+    def before(*keys: str) -> Column:
+        earlier = Window.partitionBy(c, *keys).orderBy("_s").rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long")
+
+    counts = [F.when(F.col(column).isNotNull(), before(column)).alias(f"{column}_prior") for column in columns]
+    return rows.select("*", before().alias("prior_events"), *counts).where("_n = 0").drop("_n", "_s")
+
+
+def _spread_novelty(events: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``value_novelty`` for any rows, without a window over all rows of a customer. All columns are counted in one pass."""
+    c = schema.CUSTOMER
 
     def named(column: str) -> Column:
         return F.concat(F.lit(f"{column}="), key_text(column))
