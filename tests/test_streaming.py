@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import compare, rows_of_spark
 from riskframe import schema
@@ -54,6 +55,25 @@ def test_velocity_stream_places_late_rows_by_time(spark, arriving, scratch):
     same(streamed, batch)
 
 
+def test_the_rows_of_one_file_are_spread_over_tasks(spark, data_root, scratch, monkeypatch):
+    """The history is written from sorted rows, so no task may hold a whole file."""
+    write, tasks = stream_jobs.write_batch_once, []
+
+    def watched(df, folder, batch_id, **options):
+        if folder.endswith("/history"):
+            tasks.append(df.select(F.spark_partition_id()).distinct().count())
+        write(df, folder, batch_id, **options)
+
+    monkeypatch.setattr(stream_jobs, "write_batch_once", watched)
+    # Small partitions would be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream_jobs.stream_velocity_features(spark, f"{data_root}/sf0.001", f"{scratch}/spread")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, arriving, scratch, monkeypatch):
     """The second batch stops after it has stored its history, and before its features."""
     write, out = stream_jobs.write_batch_once, f"{scratch}/stopped"
